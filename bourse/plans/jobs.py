@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourse.operators import feed, listings as listing_ops, quotes as quote_ops, stats
+from bourse.plans import render, reports
 from bourse.session import new_output_dir
-from bourse.sources import tables
+from bourse.sources import quote_lines as quote_files, tables
 from bourse.sources.sinks import write_and_read
 
 
@@ -75,3 +76,83 @@ def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_best_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.industry_best_year_change(industry_years(spark, data_dir))
+
+
+# ---------------------------------------------------------------- merged quote files
+
+def ingested_quote_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the raw quote lines once, writing the parsed rows and the
+    quarantine of rejected lines side by side; returns both tables."""
+    out = new_output_dir(spark, "quote_files")
+    quote_files.ingest_quote_lines(tables.read_quote_lines(spark, data_dir), out)
+    return quote_files.read_ingested(spark, out)
+
+
+def parse_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    return parsed.select(*quote_files.PARSED_COLUMNS)
+
+
+def quote_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, rejects = ingested_quote_files(spark, data_dir)
+    return rejects
+
+
+def ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-stock yearly report from the quote files; also written as text."""
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    report = write_and_read(spark, reports.ticker_report(parsed),
+                            new_output_dir(spark, "ticker_report"))
+    render.write_lines(render.ticker_report_lines(report), new_output_dir(spark, "ticker_report_text"))
+    return report
+
+
+def ticker_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    lines = write_and_read(spark, render.ticker_report_lines(reports.ticker_report(parsed)),
+                           new_output_dir(spark, "ticker_report_lines"))
+    render.write_lines(lines, new_output_dir(spark, "ticker_report_text"))
+    return lines
+
+
+def sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked sector report from the quote files; also written as text."""
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    report = write_and_read(spark, reports.sector_report(parsed),
+                            new_output_dir(spark, "sector_report"))
+    render.write_lines(render.sector_report_lines(report), new_output_dir(spark, "sector_report_text"))
+    return report
+
+
+def sector_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    lines = write_and_read(spark, render.sector_report_lines(reports.sector_report(parsed)),
+                           new_output_dir(spark, "sector_report_lines"))
+    render.write_lines(lines, new_output_dir(spark, "sector_report_text"))
+    return lines
+
+
+def ticker_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    cells = render.ticker_report_cells(reports.ticker_report(parsed))
+    render.write_headerless_csv(cells, new_output_dir(spark, "ticker_report_csv"))
+    return cells
+
+
+def industry_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    cells = render.industry_report_cells(reports.industry_report(parsed))
+    render.write_headerless_csv(cells, new_output_dir(spark, "industry_report_csv"))
+    return cells
+
+
+# ---------------------------------------------------------------- reports from the feed
+
+def feed_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = reports.feed_ticker_report(ticker_years(spark, data_dir))
+    return write_and_read(spark, report, new_output_dir(spark, "feed_ticker_report"))
+
+
+def feed_sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = reports.feed_sector_report(industry_years(spark, data_dir))
+    return write_and_read(spark, report, new_output_dir(spark, "feed_sector_report"))
