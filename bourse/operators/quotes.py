@@ -17,15 +17,16 @@ LABELS = ["name", "sector", "industry"]
 QUOTE_VALUES = ["close", "low", "high", "volume"]
 
 
-def prepare_quotes(listings: DataFrame, prices: DataFrame) -> DataFrame:
+def prepare_quotes(listings: DataFrame, prices: DataFrame, pick_bars=current_bars) -> DataFrame:
     """Current dated bars joined to their cleaned listing.
 
     The join is an ordinary left join on ticker: adaptive execution turns it
     into a broadcast join at run time when the cleaned listings turn out
     small, and keeps a shuffle join when they do not.  Bars of unlisted
-    tickers get empty labels.
+    tickers get empty labels.  ``pick_bars`` chooses which message of a
+    ticker-day counts (the current one by default).
     """
-    bars = current_bars(prices, QUOTE_VALUES)
+    bars = pick_bars(prices, QUOTE_VALUES)
     labels = clean_listings(listings).select("ticker", *LABELS)
     joined = bars.join(labels, "ticker", "left")
     return joined.select(

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import feed, listings as listing_ops, quotes as quote_ops, stats
+from bourse.operators import (approx, feed, listings as listing_ops, quality, quotes as quote_ops,
+                              rankings, series, stats, variants)
 from bourse.plans import render, reports
 from bourse.session import new_output_dir
 from bourse.sources import quote_lines as quote_files, tables
@@ -156,3 +157,191 @@ def feed_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = reports.feed_sector_report(industry_years(spark, data_dir))
     return write_and_read(spark, report, new_output_dir(spark, "feed_sector_report"))
+
+
+# ---------------------------------------------------------------- feed quality
+
+def _prices(spark, data_dir):
+    return tables.read_daily_prices(spark, data_dir)
+
+
+def _listings(spark, data_dir):
+    return tables.read_listings(spark, data_dir)
+
+
+def validate_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes failing messages to a quarantine table and the others, unchanged,
+    to the main table; returns the quarantine."""
+    prices = _prices(spark, data_dir)
+    out = new_output_dir(spark, "validated_prices")
+    write_and_read(spark, feed.passing_messages(prices), f"{out}/passed")
+    return write_and_read(spark, feed.validate_daily_prices(prices), f"{out}/quarantine")
+
+
+def duplicate_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.duplicate_price_messages(_prices(spark, data_dir))
+
+
+def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.price_corrections(_prices(spark, data_dir))
+
+
+def late_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.late_price_messages(_prices(spark, data_dir))
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.restatement_impact(_listings(spark, data_dir), _prices(spark, data_dir))
+
+
+def prices_without_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.prices_without_listing(_listings(spark, data_dir), _prices(spark, data_dir))
+
+
+def listings_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.listings_without_prices(_listings(spark, data_dir), _prices(spark, data_dir))
+
+
+def listing_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_ops.listing_label_variants(_listings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- resized quote tables
+
+def replicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the quotes repeated 2 and 5 times; returns the doubled copy."""
+    base = quotes(spark, data_dir)
+    out = new_output_dir(spark, "replicated_quotes")
+    doubled = write_and_read(spark, quote_ops.replicate_quotes(base, 2), f"{out}/x2")
+    write_and_read(spark, quote_ops.replicate_quotes(base, 5), f"{out}/x5")
+    return doubled
+
+
+def quote_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the first fifth and the first half of the quotes in (ticker,
+    date) order; returns the fifth."""
+    base = prepare_quotes(spark, data_dir)
+    out = new_output_dir(spark, "quote_prefix")
+    fifth = write_and_read(spark, quote_ops.quote_prefix(base, 5), f"{out}/fifth")
+    write_and_read(spark, quote_ops.quote_prefix(base, 2), f"{out}/half")
+    return fifth
+
+
+# ---------------------------------------------------------------- variants
+
+def ticker_year_market_anchored_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.ticker_year_market_anchored_change(quotes(spark, data_dir))
+
+
+def market_boundary_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.market_boundary_quotes(quotes(spark, data_dir))
+
+
+def ticker_boundary_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.ticker_boundary_quotes(quotes(spark, data_dir))
+
+
+def daily_quotes_with_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.daily_quotes_with_year_change(quotes(spark, data_dir))
+
+
+def top_gainer_rows_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.top_gainer_rows_by_industry(ticker_years(spark, data_dir))
+
+
+def top_volume_rows_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.top_volume_rows_by_industry(quotes(spark, data_dir))
+
+
+def industry_leaders_across_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    q = prepare_quotes(spark, data_dir)
+    return variants.industry_leaders_across_sectors(
+        variants.top_gainer_rows_by_industry(stats.ticker_year_stats(q)),
+        variants.top_volume_rows_by_industry(q))
+
+
+def industry_leaders_greatest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.industry_leaders_greatest_ticker(ticker_years(spark, data_dir))
+
+
+def ticker_year_high_at_max_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.ticker_year_high_at_max_low(quotes(spark, data_dir))
+
+
+def ticker_year_text_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    return variants.ticker_year_text_extremes(parsed)
+
+
+# ---------------------------------------------------------------- time series
+
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.daily_returns(quotes(spark, data_dir))
+
+
+def monthly_ticker_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.monthly_ticker_bars(quotes(spark, data_dir))
+
+
+def rolling_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.rolling_average_close(quotes(spark, data_dir))
+
+
+def volume_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.volume_spike_days(quotes(spark, data_dir))
+
+
+def ticker_year_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.ticker_year_volatility(series.daily_returns(quotes(spark, data_dir)))
+
+
+def ticker_year_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.ticker_year_drawdown(quotes(spark, data_dir))
+
+
+def rising_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.rising_streaks(quotes(spark, data_dir))
+
+
+def ticker_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.ticker_lifetime_summary(quotes(spark, data_dir))
+
+
+def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.trading_gaps(quotes(spark, data_dir))
+
+
+# ---------------------------------------------------------------- rankings and summaries
+
+def top_k_gainers_per_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.top_k_gainers_per_sector_year(ticker_years(spark, data_dir))
+
+
+def ticker_rank_in_industry_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.ticker_rank_in_industry_year(ticker_years(spark, data_dir))
+
+
+def sector_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.sector_year_summary(ticker_years(spark, data_dir))
+
+
+def yearly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.yearly_market_summary(ticker_years(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_distinct_tickers_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_tickers_sector_year(quotes(spark, data_dir))
+
+
+def approx_volume_quantiles_industry_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_volume_quantiles_industry_year(quotes(spark, data_dir))
+
+
+def approx_return_quantiles_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_return_quantiles_year(series.daily_returns(quotes(spark, data_dir)))
+
+
+def approx_feed_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.feed_heavy_tickers(_prices(spark, data_dir))
