@@ -17,21 +17,26 @@ LABELS = ["name", "sector", "industry"]
 QUOTE_VALUES = ["close", "low", "high", "volume"]
 
 
-def prepare_quotes(listings: DataFrame, prices: DataFrame, pick_bars=current_bars) -> DataFrame:
-    """Current dated bars joined to their cleaned listing.
+def label_bars(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Bars with their ticker's cleaned labels (empty when unlisted).
 
     The join is an ordinary left join on ticker: adaptive execution turns it
     into a broadcast join at run time when the cleaned listings turn out
-    small, and keeps a shuffle join when they do not.  Bars of unlisted
-    tickers get empty labels.  ``pick_bars`` chooses which message of a
-    ticker-day counts (the current one by default).
+    small, and keeps a shuffle join when they do not.
     """
-    bars = pick_bars(prices, QUOTE_VALUES)
     labels = clean_listings(listings).select("ticker", *LABELS)
     joined = bars.join(labels, "ticker", "left")
-    return joined.select(
-        "ticker", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LABELS],
-        *QUOTE_VALUES, "date")
+    others = [c for c in bars.columns if c != "ticker"]
+    return joined.select("ticker", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LABELS],
+                         *others)
+
+
+def prepare_quotes(listings: DataFrame, prices: DataFrame, pick_bars=current_bars) -> DataFrame:
+    """Current dated bars joined to their cleaned listing; bars of unlisted
+    tickers get empty labels.  ``pick_bars`` chooses which message of a
+    ticker-day counts (the current one by default)."""
+    bars = pick_bars(prices, QUOTE_VALUES)
+    return label_bars(bars, listings).select(*QUOTE_COLUMNS)
 
 
 def listing_price_merge(listings: DataFrame, prices: DataFrame) -> DataFrame:

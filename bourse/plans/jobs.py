@@ -15,7 +15,7 @@ from bourse.operators import (approx, feed, listings as listing_ops, quality, qu
                               rankings, series, stats, variants)
 from bourse.plans import render, reports
 from bourse.session import new_output_dir
-from bourse.sources import quote_lines as quote_files, tables
+from bourse.sources import csv_files, quote_lines as quote_files, tables
 from bourse.sources.sinks import write_and_read
 
 
@@ -345,3 +345,15 @@ def approx_return_quantiles_year(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_feed_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.feed_heavy_tickers(_prices(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quote file export
+
+def export_quotes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the quotes table as a merged quote file (header with an empty
+    first cell, row index first) and returns the file read back through the
+    quote-line parser."""
+    out = new_output_dir(spark, "quotes_csv")
+    csv_files.write_quotes_csv(quotes(spark, data_dir), out)
+    lines = quote_files.lines_from_text_files(spark, out)
+    return quote_files.parse_quote_lines(lines).select(*quote_files.QUOTE_FIELDS)
