@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourse.operators import (approx, feed, listings as listing_ops, quality, quotes as quote_ops,
-                              rankings, series, stats, variants)
+                              models, rankings, series, stats, variants)
 from bourse.plans import render, reports
 from bourse.session import new_output_dir
 from bourse.sources import csv_files, quote_lines as quote_files, tables
@@ -357,3 +357,19 @@ def export_quotes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_files.write_quotes_csv(quotes(spark, data_dir), out)
     lines = quote_files.lines_from_text_files(spark, out)
     return quote_files.parse_quote_lines(lines).select(*quote_files.QUOTE_FIELDS)
+
+
+# ---------------------------------------------------------------- models
+
+def impute_missing_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains on labelled listings and writes the predictions beside them."""
+    predicted = models.impute_missing_sectors(clean_listings(spark, data_dir))
+    return write_and_read(spark, predicted, new_output_dir(spark, "imputed_sectors"))
+
+
+def ticker_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.ticker_return_clusters(quotes(spark, data_dir))
+
+
+def next_year_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_year_direction_model(prepare_quotes(spark, data_dir))
