@@ -207,7 +207,7 @@ industry_years AS (
 INDUSTRY_YEARS_CTE = industry_years_cte()
 
 SECTOR_RANKING_CTE = """latest AS (
-    SELECT sector, industry, arg_max(sum_close, year) AS latest_sum_close
+    SELECT sector, industry, arg_max_null(sum_close, year) AS latest_sum_close
     FROM industry_years GROUP BY ALL),
 scores AS (
     SELECT sector, max(latest_sum_close) AS score,

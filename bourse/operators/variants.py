@@ -189,9 +189,11 @@ JOIN (SELECT sector, industry, year, max({label.format(v='volume')}) AS volume_l
       FROM v GROUP BY ALL) USING (sector, industry, year)""")
     greatest = statement(TICKER_YEARS_CTE, industry_years_cte(greatest=True), select="""SELECT sector, industry, year, gainer_ticker, gainer_pct, volume_ticker, volume_peak
 FROM industry_years""")
-    high_low = statement(dated, select="""SELECT ticker, year, max(low) AS max_low,
-       arg_max(high, (low, high)) AS high_at_max_low
-FROM dated WHERE low IS NOT NULL GROUP BY ALL""")
+    high_low = statement(dated, select="""SELECT ticker, year, max_low,
+       max(high) FILTER (WHERE low = max_low) AS high_at_max_low
+FROM (SELECT *, max(low) OVER (PARTITION BY ticker, year) AS max_low
+      FROM dated WHERE low IS NOT NULL)
+GROUP BY ALL""")
     return anchored, market, own, with_change, gainers, volumes, across, greatest, high_low
 
 
