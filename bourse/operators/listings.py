@@ -17,7 +17,9 @@ def clean_listings(listings: DataFrame) -> DataFrame:
     comma-separated.  Sector keeps its commas.  The ticker is never treated
     as missing, so ``NA`` stays a ticker.
     """
-    return (listings.dropDuplicates(["ticker"])
+    # Repeated lines are exact copies, so a plain distinct folds them; it
+    # groups on the columns themselves and stays a hash aggregation.
+    return (listings.distinct()
             .select("ticker", "exchange",
                     strip_commas(blank_missing("name")).alias("name"),
                     blank_missing("sector").alias("sector"),
