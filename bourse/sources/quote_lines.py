@@ -45,13 +45,14 @@ def classify_quote_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace("line", TRIMMED, "")
     df = lines.select("line_id", "file_name", "line_no", text.alias("_text"))
     first = unquote(F.regexp_extract("_text", rf"^({FIELD})", 1))
-    fields = F.transform(F.regexp_extract_all("_text", F.lit(EACH_FIELD), 1), unquote)
+    raw = F.regexp_extract_all("_text", F.lit(EACH_FIELD), 1)
     df = df.select("line_id", "file_name", "line_no",
                    (first == "").alias("_skip"),
-                   F.when(F.col("_text").rlike(WELL_FORMED), fields).alias("_fields"))
-    f = [F.col("_fields").getItem(i) for i in range(10)]
+                   F.when(F.col("_text").rlike(WELL_FORMED), raw).alias("_fields"))
+    # get() yields NULL past the end of a short line instead of failing.
+    f = [unquote(F.get("_fields", i)) for i in range(10)]
     row_id = F.when(f[0].rlike(INTEGER), f[0].try_cast("bigint"))
-    date = F.when(f[9].rlike(DATE_TEXT), F.expr("try_to_date(_fields[9], 'yyyy-M-d')"))
+    date = F.when(f[9].rlike(DATE_TEXT), F.try_to_date(f[9], "yyyy-M-d"))
     outcome = (F.when(F.col("_skip"), F.lit("skipped"))
                .when(F.col("_fields").isNull() | (F.size("_fields") != 10), F.lit("field_count"))
                .when(row_id.isNull(), F.lit("bad_row_id"))
@@ -87,11 +88,11 @@ def quote_line_rejects(lines: DataFrame) -> DataFrame:
 def ingest_quote_lines(lines: DataFrame, path: str) -> None:
     """Write one pass of classified lines, partitioned by outcome.
 
-    ``outcome=accepted`` holds the parsed rows; every other outcome except
-    ``skipped`` is the quarantine, beside it.  One scan and one write serve
-    both tables.
+    ``outcome=accepted`` holds the parsed rows and every other outcome
+    except ``skipped`` is the quarantine, beside it.  One scan and one write
+    serve both tables; readers select their outcomes by partition.
     """
-    (classify_quote_lines(lines).where(F.col("outcome") != "skipped")
+    (classify_quote_lines(lines)
      .write.mode("overwrite").partitionBy("outcome").parquet(path))
 
 
@@ -99,7 +100,7 @@ def read_ingested(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """The parsed rows and the quarantined lines written by ``ingest_quote_lines``."""
     written = spark.read.parquet(path)
     parsed = written.where(F.col("outcome") == "accepted")
-    rejects = written.where(F.col("outcome") != "accepted").select(
+    rejects = written.where(~F.col("outcome").isin("accepted", "skipped")).select(
         "line_id", "file_name", "line_no", F.col("outcome").alias("reason"))
     return parsed, rejects
 
