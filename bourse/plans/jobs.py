@@ -373,3 +373,23 @@ def ticker_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_year_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.next_year_direction_model(prepare_quotes(spark, data_dir))
+
+
+def file_ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat per ticker-year statistics of the merged quote files: the table
+    the per-stock report nests, with repeated lines counted each time."""
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    return reports.file_ticker_years(parsed).select(*FILE_TICKER_YEAR_COLUMNS)
+
+
+FILE_TICKER_YEAR_COLUMNS = ["ticker", "name", "year", "first_date", "last_date", "first_close",
+                            "last_close", "pct_change", "min_low", "max_high", "avg_volume",
+                            "peak_volume", "sum_close", "sum_volume"]
+
+
+def industry_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector, its industries and years with volume totals and both
+    leaders, from the merged quote files: the typed table behind the
+    industry CSV report."""
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    return reports.industry_report(parsed)
