@@ -136,7 +136,7 @@ def price_corrections(prices: DataFrame) -> DataFrame:
 def late_price_messages(prices: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Messages published more than ``lateness`` after their trade date began
     (00:00 UTC), with the delay in hours."""
-    start = F.col("date").cast("timestamp")
+    start = day_start_utc()
     delay = (F.unix_micros("sent_at") - F.unix_micros(start)) / F.lit(3_600_000_000.0)
     late = prices.where(F.col("date").isNotNull()
                         & (F.col("sent_at") > start + F.expr(f"INTERVAL {lateness}")))
@@ -144,9 +144,19 @@ def late_price_messages(prices: DataFrame, lateness: str = "3 days") -> DataFram
             .select("msg_id", "ticker", "date", "sent_at", delay.alias("delay_hours")))
 
 
+def day_start_utc(date: str = "date") -> Column:
+    """00:00 UTC of the trade date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(F.col(date)).cast("long") * 86400)
+
+
+def hour_start_utc(ts: str = "sent_at") -> Column:
+    """The whole UTC hour containing ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(F.col(ts)) / 3_600_000_000) * 3600)
+
+
 def is_late(lateness: str = "3 days") -> Column:
     """True for an undated message or one sent after date + ``lateness``."""
-    start = F.col("date").cast("timestamp")
+    start = day_start_utc()
     return F.col("date").isNull() | (F.col("sent_at") > start + F.expr(f"INTERVAL {lateness}"))
 
 

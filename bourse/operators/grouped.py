@@ -76,10 +76,22 @@ def dense_value_ranks(df: DataFrame, keys: list[str], value: str, rank: str = "r
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
     """Per group, the middle non-NULL ``value`` (mean of the two middle ones
     for an even count), found by position rather than by collecting the
-    group's values."""
-    values = df.where(F.col(value).isNotNull()).select(*keys, value)
-    placed = offsets_within_groups(values.withColumn("_id", F.monotonically_increasing_id()),
-                                   keys, [F.col(value), F.col("_id")], name="_pos", total="_n")
-    middle = placed.where((F.col("_pos") == F.floor((F.col("_n") - 1) / 2))
-                          | (F.col("_pos") == F.floor(F.col("_n") / 2)))
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+    group's values.
+
+    Each distinct value of a group covers the sorted positions
+    [before, before + count); the one or two values covering the middle
+    positions are averaged.
+    """
+    counted = (df.where(F.col(value).isNotNull())
+               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count")))
+    placed = offsets_within_groups(counted, keys, [F.col(value)], weight=F.col("_count"),
+                                   name="_before", total="_n")
+    lower = F.floor((F.col("_n") - 1) / 2)
+    upper = F.floor(F.col("_n") / 2)
+    end = F.col("_before") + F.col("_count")
+    covers_lower = (F.col("_before") <= lower) & (lower < end)
+    covers_upper = (F.col("_before") <= upper) & (upper < end)
+    middle = placed.where(covers_lower | covers_upper).select(
+        *keys, value, covers_lower.cast("int").alias("_lo"), covers_upper.cast("int").alias("_hi"))
+    picked = F.sum(F.col(value) * (F.col("_lo") + F.col("_hi"))) / F.lit(2.0)
+    return middle.groupBy(*keys).agg(picked.alias(name))

@@ -223,7 +223,7 @@ def start_feed_arrivals(stream: DataFrame, table_dir: str, checkpoint: str,
     lateness, kept as streaming state and upserted; the hourly monitor is
     read from it (``hourly_arrivals``)."""
     use_rocksdb_state(stream.sparkSession)
-    per_message = (stream.withColumn("hour_start", F.date_trunc("hour", "sent_at"))
+    per_message = (stream.withColumn("hour_start", feed.hour_start_utc("sent_at"))
                    .withColumn("late", feed.is_late(lateness))
                    .groupBy("hour_start", "msg_id")
                    .agg(F.count(F.lit(1)).alias("copies"), F.max("ticker").alias("ticker"),
