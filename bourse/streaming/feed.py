@@ -43,11 +43,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of ``table_dir`` with ``df``."""
+def write_batch(df: DataFrame, table_dir: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
+    """Replace partition ``batch_id`` of ``table_dir`` with ``df``.
+
+    ``partition_by`` adds leading partition columns (such as the trade
+    year) so readers that need a few keys prune the rest of the log.
+    """
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(table_dir))
+     .partitionBy(*(partition_by or []), "batch_id").parquet(table_dir))
 
 
 def latest_rows(df: DataFrame, keys: list[str], order: F.Column | None = None) -> DataFrame:
@@ -129,11 +134,12 @@ def start_ticker_year_stats(stream: DataFrame, bars_dir: str, stats_dir: str, ch
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, bars_dir, batch_id)
-        touched = batch.select("ticker", trade_year("date").alias("year")).distinct()
-        logged = (spark.read.parquet(bars_dir).withColumn("year", trade_year("date"))
-                  .join(touched, ["ticker", "year"], "left_semi"))
+        batch = batch.withColumn("year", trade_year("date")).persist()
+        write_batch(batch, bars_dir, batch_id, ["year"])
+        touched = batch.select("ticker", "year").distinct()
+        # Joining on the partition column lets dynamic partition pruning
+        # skip the log's other years.
+        logged = spark.read.parquet(bars_dir).join(touched, ["ticker", "year"], "left_semi")
         bars = latest_rows(logged.drop("year"), ["ticker", "date"], feed.version_key())
         quotes = bars.select("ticker", F.lit("").alias("name"), F.lit("").alias("sector"),
                              F.lit("").alias("industry"), *quote_ops.QUOTE_VALUES, "date")
@@ -161,11 +167,11 @@ def start_daily_breadth(stream: DataFrame, bars_dir: str, breadth_dir: str, chec
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, bars_dir, batch_id)
-        dates = batch.select("date").distinct()
-        logged = spark.read.parquet(bars_dir).join(dates, "date", "left_semi")
-        bars = latest_rows(logged, ["ticker", "date"], feed.version_key())
+        batch = batch.withColumn("year", trade_year("date")).persist()
+        write_batch(batch, bars_dir, batch_id, ["year"])
+        dates = batch.select("year", "date").distinct()
+        logged = spark.read.parquet(bars_dir).join(dates, ["year", "date"], "left_semi")
+        bars = latest_rows(logged.drop("year"), ["ticker", "date"], feed.version_key())
         write_batch(daily_breadth(bars), breadth_dir, batch_id)
         batch.unpersist()
 

@@ -70,3 +70,22 @@ def test_prefix_is_a_prefix(spark):
         kept = sorted((r.ticker, r.date) for r in quote_prefix(q, divisor).collect())
         everything = sorted((r[0], r[8]) for r in rows)
         assert kept == everything[: len(rows) // divisor]
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    import os
+    from bourse.operators import quotes as quote_ops, stats
+    from bourse.sources import tables
+    from tests.compare import rows_of, spark_rows
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "sf0.001")
+    listings = tables.read_listings(spark, folder)
+    prices = tables.read_daily_prices(spark, folder)
+    results = []
+    for parts in (1, 7):
+        shuffled = prices.repartition(parts, "msg_id").sortWithinPartitions(F.rand(parts))
+        iy = stats.industry_year_stats(stats.ticker_year_stats(
+            quote_ops.prepare_quotes(listings.repartition(parts), shuffled)))
+        results.append(rows_of(spark_rows(iy), iy.columns))
+    assert results[0] == results[1]
