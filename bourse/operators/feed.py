@@ -204,6 +204,7 @@ FROM o f JOIN o l ON f.ticker = l.ticker AND f.date = l.date AND l.down = 1
 WHERE f.up = 1 AND f.messages >= 2"""
 
 LATE_PRICE_MESSAGES_SQL = """SELECT DISTINCT msg_id, ticker, date, sent_at,
-       epoch_us(sent_at - date::TIMESTAMPTZ) / 3600000000.0 AS delay_hours
+       (epoch_us(sent_at) - epoch_us(date::TIMESTAMP)) / 3600000000.0 AS delay_hours
 FROM daily_prices
-WHERE date IS NOT NULL AND sent_at > date::TIMESTAMPTZ + INTERVAL 3 DAY"""
+WHERE date IS NOT NULL
+  AND epoch_us(sent_at) > epoch_us(date::TIMESTAMP) + 3 * 86400000000"""
