@@ -38,19 +38,14 @@ def trade_year(date: Column | str = "date") -> Column:
     return F.year(col_(date))
 
 
-def pct_change(first: Column | str, last: Column | str,
-               same_day: Column | None = None) -> Column:
-    """Percent change ``(last - first) / first * 100``.
-
-    NULL when ``first`` is 0 or either side is NULL; 0 when the two
-    closes come from the same day.
-    """
+def pct_change(first: Column | str, last: Column | str) -> Column:
+    """Percent change ``(last - first) / first * 100``, in that order of
+    operations; NULL when ``first`` is 0 or either side is NULL (so a single
+    close gives 0)."""
     first, last = col_(first), col_(last)
     change = (last - first) / first * F.lit(100.0)
-    result = F.when(first.isNull() | last.isNull() | (first == 0), F.lit(None).cast("double"))
-    if same_day is not None:
-        result = result.when(same_day, F.lit(0.0))
-    return result.otherwise(change)
+    return F.when(first.isNull() | last.isNull() | (first == 0),
+                  F.lit(None).cast("double")).otherwise(change)
 
 
 def earliest(value: Column | str, order: Column | str, where: Column | None = None) -> Column:

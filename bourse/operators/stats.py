@@ -24,7 +24,8 @@ def yearly_stats(quotes: DataFrame, keys: list[str], repeated_days: bool = False
     volumes, sums and the number of rows.
 
     The first close is the close on the earliest date with a non-NULL close,
-    the last close the one on the latest such date.  With
+    the last close the one on the latest such date; the change between them
+    is 0 for a single close and NULL when the first close is 0.  With
     ``repeated_days=True`` a date may hold several rows: the first close is
     then the smallest of that day's closes and the last close the greatest.
     That case first folds each day into one row so every aggregate stays
@@ -66,9 +67,7 @@ def yearly_stats(quotes: DataFrame, keys: list[str], repeated_days: bool = False
         sum_volume.alias("sum_volume"),
         days.cast("long").alias("days"),
     )
-    return stats.withColumn(
-        "pct_change",
-        pct_change("first_close", "last_close", F.col("first_date") == F.col("last_date")))
+    return stats.withColumn("pct_change", pct_change("first_close", "last_close"))
 
 
 def ticker_year_stats(quotes: DataFrame) -> DataFrame:
@@ -158,9 +157,8 @@ def industry_best_year_change(iy: DataFrame) -> DataFrame:
 
 # DuckDB statements stating what the statistics return.
 
-def _pct(first: str, last: str, same_day: str | None = None) -> str:
-    same = f" WHEN {same_day} THEN 0.0" if same_day else ""
-    return (f"CASE WHEN {first} IS NULL OR {last} IS NULL OR {first} = 0 THEN NULL{same}"
+def _pct(first: str, last: str) -> str:
+    return (f"CASE WHEN {first} IS NULL OR {last} IS NULL OR {first} = 0 THEN NULL"
             f" ELSE ({last} - {first}) / {first} * 100 END")
 
 
@@ -176,7 +174,7 @@ TICKER_YEARS_CTE = f"""ty0 AS (
     FROM quotes GROUP BY ALL),
 ticker_years AS (
     SELECT ticker, name, sector, industry, year, first_date, last_date, first_close, last_close,
-           {_pct('first_close', 'last_close', 'first_date = last_date')} AS pct_change,
+           {_pct('first_close', 'last_close')} AS pct_change,
            min_low, max_high, avg_volume, peak_volume, sum_close, sum_volume, days
     FROM ty0)"""
 

@@ -77,13 +77,11 @@ def daily_quotes_with_year_change(quotes: DataFrame) -> DataFrame:
     dated = quotes.withColumn("year", trade_year("date"))
     w = Window.partitionBy("ticker", "year")
     has_close = F.col("close").isNotNull()
-    first_date = F.min(F.when(has_close, F.col("date"))).over(w)
-    last_date = F.max(F.when(has_close, F.col("date"))).over(w)
     first_close = F.min_by("close", F.when(has_close, F.col("date"))).over(w)
     last_close = F.max_by("close", F.when(has_close, F.col("date"))).over(w)
     return dated.select(
         "ticker", "date", "sector", "industry", "year", "close", "volume",
-        pct_change(first_close, last_close, first_date == last_date).alias("pct_change"))
+        pct_change(first_close, last_close).alias("pct_change"))
 
 
 def top_gainer_rows_by_industry(ty: DataFrame) -> DataFrame:

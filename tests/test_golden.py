@@ -201,3 +201,13 @@ def test_zero_first_close_never_gains(spark):
     assert {r.ticker: r.pct_change for r in ty.collect()}["A"] is None
     assert stats.industry_year_stats(ty).first().gainer_ticker == "B"
     assert q.select(F.lit(1)).count() == 4
+
+
+def test_one_day_with_two_closes_uses_both(spark):
+    from bourse.plans import reports
+    # Invented quote-file rows: one trading date, two different closes.
+    rows = [(1, "f", 1, 1, "AB", "", "S", "I", 10.0, 9.0, 11.0, 5.0, dt.date(2016, 3, 1)),
+            (2, "f", 2, 2, "AB", "", "S", "I", 12.0, 9.0, 13.0, 7.0, dt.date(2016, 3, 1))]
+    parsed = spark.createDataFrame(rows, schemas.PARSED_QUOTE)
+    year = reports.ticker_report(parsed).first().years[0]
+    assert year.pct_change == pytest.approx(20.0) and year.avg_volume == 6.0
