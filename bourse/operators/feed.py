@@ -55,19 +55,30 @@ def first_published_bars(prices: DataFrame, columns: list[str] | None = None) ->
     return dated.groupBy("ticker", "date").agg(*_pick_bars(F.min_by, columns))
 
 
+def message_counts(prices: DataFrame) -> DataFrame:
+    """Distinct messages per dated (ticker, date).
+
+    Only the narrow (ticker, date, msg_id) projection is shuffled, once,
+    hash-partitioned on (ticker, date) so the de-duplication and the count
+    share that exchange.
+    """
+    ids = (prices.where(F.col("date").isNotNull()).select("ticker", "date", "msg_id")
+           .repartition("ticker", "date"))
+    return (ids.distinct().groupBy("ticker", "date")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def resolve_price_revisions(prices: DataFrame) -> DataFrame:
     """Current bar per (ticker, date) plus ``messages``, the number of
     distinct messages published for it.
 
-    The rows are hash-partitioned on (ticker, date) once; the distinct count
-    and the pick of the current message then run without another shuffle.
+    The bar values are picked by a partial aggregation that collapses a hot
+    ticker's re-sends before the shuffle; the message count comes from the
+    narrow id projection.  Both sides arrive hash-partitioned on
+    (ticker, date), so their join adds no exchange.
     """
-    dated = prices.where(F.col("date").isNotNull()).repartition("ticker", "date")
-    cols = BAR_VALUES + ["sent_at", "msg_id"]
-    return dated.groupBy("ticker", "date").agg(
-        *_pick_bars(F.max_by, cols),
-        F.count_distinct("msg_id").alias("messages"),
-    )
+    bars = current_bars(prices)
+    return bars.join(message_counts(prices), ["ticker", "date"])
 
 
 def distinct_messages(prices: DataFrame) -> DataFrame:
@@ -105,9 +116,11 @@ def validate_daily_prices(prices: DataFrame) -> DataFrame:
 
 
 def passing_messages(prices: DataFrame) -> DataFrame:
-    """The distinct messages that break none of the bar rules."""
-    failing = validate_daily_prices(prices).select("msg_id").distinct()
-    return distinct_messages(prices).join(failing, "msg_id", "left_anti")
+    """The messages that break none of the bar rules, passed on as
+    delivered.  Only the failing ids are shuffled; adaptive execution
+    broadcasts them when they are few."""
+    failing = validate_daily_prices(prices).select("msg_id")
+    return prices.join(failing, "msg_id", "left_anti")
 
 
 def duplicate_price_messages(prices: DataFrame) -> DataFrame:
@@ -120,17 +133,19 @@ def duplicate_price_messages(prices: DataFrame) -> DataFrame:
 
 def price_corrections(prices: DataFrame) -> DataFrame:
     """Per ticker-day published more than once: first and current message."""
-    dated = prices.where(F.col("date").isNotNull()).repartition("ticker", "date")
+    dated = prices.where(F.col("date").isNotNull())
     key = version_key()
-    out = (dated.groupBy("ticker", "date").agg(
-        F.count_distinct("msg_id").alias("messages"),
+    ends = dated.groupBy("ticker", "date").agg(
         F.min_by("sent_at", key).alias("first_sent_at"),
         F.max_by("sent_at", key).alias("current_sent_at"),
         F.min_by("close", key).alias("first_close"),
-        F.max_by("close", key).alias("current_close"),
-    ).where(F.col("messages") >= 2))
-    return out.withColumn("close_changed",
-                          ~F.col("first_close").eqNullSafe(F.col("current_close")))
+        F.max_by("close", key).alias("current_close"))
+    counts = message_counts(prices).where(F.col("messages") >= 2)
+    out = counts.join(ends, ["ticker", "date"])
+    return out.select("ticker", "date", "messages", "first_sent_at", "current_sent_at",
+                      "first_close", "current_close",
+                      (~F.col("first_close").eqNullSafe(F.col("current_close")))
+                      .alias("close_changed"))
 
 
 def late_price_messages(prices: DataFrame, lateness: str = "3 days") -> DataFrame:
