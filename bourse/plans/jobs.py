@@ -3,16 +3,17 @@ its result as a DataFrame.
 
 A data folder holds ``listings.parquet``, ``daily_prices.parquet`` and
 ``quote_lines.parquet``.  Jobs whose result is a table of record (the quotes
-table, the current bars, the quarantines) also write it into the shared
-folder named by ``spark.checkpoint.dir`` and return the written copy.
+table, the current bars, the quarantines, the reports) also write it into a
+new folder under the shared folder named by ``spark.checkpoint.dir`` and
+return the written copy, which also cuts the lineage for later steps.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import (approx, feed, listings as listing_ops, quality, quotes as quote_ops,
-                              models, rankings, series, stats, variants)
+from bourse.operators import (approx, feed, listings as listing_ops, models, quality,
+                              quotes as quote_ops, rankings, series, stats, variants)
 from bourse.plans import render, reports
 from bourse.session import new_output_dir
 from bourse.sources import csv_files, quote_lines as quote_files, tables
@@ -57,7 +58,8 @@ def listing_price_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the quotes table and writes it, replacing earlier output."""
+    """Builds the quotes table and writes it as a new table under the shared
+    folder; later jobs read that written copy."""
     return write_and_read(spark, quotes(spark, data_dir), new_output_dir(spark, "quotes"))
 
 
