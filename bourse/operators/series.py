@@ -131,6 +131,25 @@ def trading_gaps(quotes: DataFrame, days: int = 7) -> DataFrame:
             .select("ticker", "gap_start", "gap_end", gap.cast("int").alias("gap_days")))
 
 
+def ticker_market_beta(returns: DataFrame) -> DataFrame:
+    """Per stock and year: how its daily returns move with the market.
+
+    The market return of a day is the mean daily return of all stocks
+    quoted that day (one row per calendar day, so the join side is bounded
+    by the calendar).  correlation is Pearson's r against it; beta is the
+    sample covariance over the market's sample variance.  Linear in the
+    data: no pair of stocks is ever formed.
+    """
+    rows = returns.where(F.col("daily_return").isNotNull())
+    market = rows.groupBy("date").agg(F.avg("daily_return").alias("market_return"))
+    joined = rows.join(market, "date").withColumn("year", trade_year("date"))
+    r, m = F.col("daily_return"), F.col("market_return")
+    return joined.groupBy("ticker", "year").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.corr(r, m).alias("correlation"),
+        (F.covar_samp(r, m) / F.var_samp(m)).alias("beta"))
+
+
 # DuckDB statements stating what the time-series views return.
 
 def _sql():
@@ -190,9 +209,17 @@ FROM (SELECT ticker, name, min(date) AS first_date, max(date) AS last_date,
        CAST(nxt - date AS INTEGER) AS gap_days
 FROM (SELECT ticker, date, lead(date) OVER (PARTITION BY ticker ORDER BY date) AS nxt FROM quotes)
 WHERE nxt - date > 7""")
-    return returns_cte, returns, monthly, rolling, spikes, volatility, drawdown, streaks, lifetime, gaps
+    beta = statement(returns_cte, select="""SELECT r.ticker, CAST(year(r.date) AS INTEGER) AS year,
+       count(*) AS days, corr(r.daily_return, m.market_return) AS correlation,
+       covar_samp(r.daily_return, m.market_return) / var_samp(m.market_return) AS beta
+FROM returns r
+JOIN (SELECT date, avg(daily_return) AS market_return FROM returns
+      WHERE daily_return IS NOT NULL GROUP BY date) m ON r.date = m.date
+WHERE r.daily_return IS NOT NULL GROUP BY ALL""")
+    return (returns_cte, returns, monthly, rolling, spikes, volatility, drawdown, streaks,
+            lifetime, gaps, beta)
 
 
 (RETURNS_CTE, DAILY_RETURNS_SQL, MONTHLY_TICKER_BARS_SQL, ROLLING_AVERAGE_CLOSE_SQL,
  VOLUME_SPIKE_DAYS_SQL, TICKER_YEAR_VOLATILITY_SQL, TICKER_YEAR_DRAWDOWN_SQL,
- RISING_STREAKS_SQL, TICKER_LIFETIME_SUMMARY_SQL, TRADING_GAPS_SQL) = _sql()
+ RISING_STREAKS_SQL, TICKER_LIFETIME_SUMMARY_SQL, TRADING_GAPS_SQL, TICKER_MARKET_BETA_SQL) = _sql()

@@ -297,6 +297,10 @@ def ticker_year_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.ticker_year_volatility(series.daily_returns(quotes(spark, data_dir)))
 
 
+def ticker_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.ticker_market_beta(series.daily_returns(quotes(spark, data_dir)))
+
+
 def ticker_year_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.ticker_year_drawdown(quotes(spark, data_dir))
 
