@@ -37,12 +37,16 @@ def build_session(master: str | None = None, app_name: str = "bourse",
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh folder of its own, which is then
-    registered so ``DataFrame.checkpoint()`` uses it too.
+    without that setting gets a fresh folder of its own (one per
+    application), which is also registered so ``DataFrame.checkpoint()``
+    uses it.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -50,10 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="bourse-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
-    return path
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="bourse-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_DIRS[app], "checkpoints"))
+    return _LOCAL_DIRS[app]
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

@@ -37,9 +37,10 @@ def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | No
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large state on disk (RocksDB) unless the session chose a store."""
+    """Keep large state on disk (RocksDB) unless the application chose a
+    state store explicitly."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
+    if not spark.sparkContext.getConf().contains(key):
         spark.conf.set(key, ROCKSDB)
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -8,12 +7,11 @@ from bourse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="bourse-test-")
+    # spark.checkpoint.dir is taken from the environment's Spark settings;
+    # where none is set, the library gives a local session a fresh folder.
     session = build_session(
         master="local[4]", app_name="bourse-tests", shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": scratch,
-                    "spark.driver.memory": "4g",
-                    "spark.sql.autoBroadcastJoinThreshold": "10485760"})
+        extra_conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
