@@ -81,11 +81,6 @@ def resolve_price_revisions(prices: DataFrame) -> DataFrame:
     return bars.join(message_counts(prices), ["ticker", "date"])
 
 
-def distinct_messages(prices: DataFrame) -> DataFrame:
-    """One row per ``msg_id``: copies carry equal values, so any one stands."""
-    return prices.dropDuplicates(["msg_id"])
-
-
 def validate_daily_prices(prices: DataFrame) -> DataFrame:
     """One row per (message, rule broken).  Rules:
 
@@ -111,8 +106,10 @@ def validate_daily_prices(prices: DataFrame) -> DataFrame:
     # the copies of re-delivered messages.
     flagged = (prices.select("msg_id", "ticker", "date", "sent_at", broken.alias("rules"))
                .where(F.size("rules") > 0))
+    # Copies are equal in every column, so a distinct over the whole row
+    # folds them with a hash aggregation.
     return (flagged.select("msg_id", F.explode("rules").alias("rule"), "ticker", "date", "sent_at")
-            .dropDuplicates(["msg_id", "rule"]))
+            .distinct())
 
 
 def passing_messages(prices: DataFrame) -> DataFrame:
@@ -125,10 +122,12 @@ def passing_messages(prices: DataFrame) -> DataFrame:
 
 def duplicate_price_messages(prices: DataFrame) -> DataFrame:
     """Messages delivered more than once, with the number of copies."""
-    return (prices.groupBy("msg_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.first("ticker").alias("ticker"),
-                 F.first("date").alias("date"))
-            .where(F.col("copies") > 1))
+    # Copies share ticker and date, so grouping on them too keeps one group
+    # per message and the aggregation hash-based.
+    return (prices.groupBy("msg_id", "ticker", "date")
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1)
+            .select("msg_id", "copies", "ticker", "date"))
 
 
 def price_corrections(prices: DataFrame) -> DataFrame:
@@ -155,8 +154,8 @@ def late_price_messages(prices: DataFrame, lateness: str = "3 days") -> DataFram
     delay = (F.unix_micros("sent_at") - F.unix_micros(start)) / F.lit(3_600_000_000.0)
     late = prices.where(F.col("date").isNotNull()
                         & (F.col("sent_at") > start + F.expr(f"INTERVAL {lateness}")))
-    return (late.dropDuplicates(["msg_id"])
-            .select("msg_id", "ticker", "date", "sent_at", delay.alias("delay_hours")))
+    return (late.select("msg_id", "ticker", "date", "sent_at", delay.alias("delay_hours"))
+            .distinct())
 
 
 def day_start_utc(date: str = "date") -> Column:
