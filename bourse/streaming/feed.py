@@ -11,7 +11,8 @@ Outputs are batch-partitioned tables: every micro-batch writes the rows it
 changed into its own ``batch_id=N`` partition with dynamic partition
 overwrite.  A retried batch replaces exactly its own partition, so a
 restart from the checkpoint neither loses nor repeats rows.  Readers take
-the latest row per key (``read_latest``).
+the latest row per key (``read_latest``); ``write_snapshot`` compacts a log
+so later reads combine one snapshot with the newer batches only.
 """
 
 from __future__ import annotations
@@ -69,6 +70,30 @@ def read_latest(spark: SparkSession, table_dir: str, keys: list[str],
     return latest_rows(spark.read.parquet(table_dir), keys, order)
 
 
+def write_snapshot(spark: SparkSession, table_dir: str, keys: list[str], snapshot_dir: str,
+                   order: F.Column | None = None) -> int:
+    """Compact a batch-partitioned table: write its latest row per key, as
+    of the newest batch present, to ``snapshot_dir`` (a new folder) and
+    return that batch id.  Readers then combine the snapshot with newer
+    batches only (``read_with_snapshot``), so read cost stops growing with
+    the number of micro-batches.  Older batch folders are left in place.
+    """
+    log = spark.read.parquet(table_dir)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    latest = latest_rows(log.where(F.col("batch_id") <= upto), keys, order)
+    latest.withColumn("batch_id", F.lit(upto).cast("long")).write.parquet(snapshot_dir)
+    return upto
+
+
+def read_with_snapshot(spark: SparkSession, snapshot_dir: str, upto: int, table_dir: str,
+                       keys: list[str], order: F.Column | None = None) -> DataFrame:
+    """Latest row per key from a snapshot plus the batches written after it;
+    the batch filter prunes the older partitions of the log."""
+    snapshot = spark.read.parquet(snapshot_dir)
+    newer = spark.read.parquet(table_dir).where(F.col("batch_id") > upto)
+    return latest_rows(snapshot.unionByName(newer.select(*snapshot.columns)), keys, order)
+
+
 def current_bar_updates(stream: DataFrame) -> DataFrame:
     """Stateful current bar per (ticker, date); emits the changed keys."""
     key = feed.version_key()

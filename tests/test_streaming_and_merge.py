@@ -85,3 +85,23 @@ def test_merge_equals_rebuild_and_is_idempotent(spark):
     assert sorted(upsert.read_quotes_table(spark, table).collect()) == first
     rebuilt = sorted(upsert.versioned_quotes(listings, prices).collect())
     assert first == rebuilt
+
+
+def test_snapshot_then_newer_batches_equal_full_read(spark):
+    rows = _messages()
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, table, checkpoint = (os.path.join(root, n) for n in ("in", "table", "cp"))
+    _land(spark, rows[:20], landing, 2)
+    stream_jobs.start_current_bars(stream_jobs.feed_stream(spark, landing, 1), table,
+                                   checkpoint).awaitTermination()
+    key = feed.version_key()
+    upto = stream_jobs.write_snapshot(spark, table, ["ticker", "date"],
+                                      os.path.join(root, "snap"), key)
+    _land(spark, rows[20:], landing, 2)
+    stream_jobs.start_current_bars(stream_jobs.feed_stream(spark, landing, 1), table,
+                                   checkpoint).awaitTermination()
+    combined = stream_jobs.read_with_snapshot(spark, os.path.join(root, "snap"), upto, table,
+                                              ["ticker", "date"], key)
+    full = stream_jobs.read_current_bars(spark, table)
+    cols = ["ticker", "date", "close", "msg_id"]
+    assert sorted(combined.select(*cols).collect()) == sorted(full.select(*cols).collect())
