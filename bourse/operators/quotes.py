@@ -6,10 +6,11 @@ cleaned labels; both yearly reports read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.operators.feed import CURRENT_BARS_CTE, current_bars
+from bourse.operators.grouped import offsets_within_groups
 from bourse.operators.listings import CLEAN_LISTINGS_CTE, clean_listings
 from bourse.schemas import QUOTE_COLUMNS
 
@@ -58,31 +59,16 @@ def replicate_quotes(quotes: DataFrame, times: int) -> DataFrame:
 def with_offsets(df: DataFrame, order: list[str], weight: str | None = None,
                  name: str = "position", total: str | None = None) -> DataFrame:
     """Adds ``name``: the sum of ``weight`` (1 per row by default) over all
-    rows that come before this one in ``order``.
+    rows that come before this one in ``order`` (unique per row); with
+    ``total`` set, that column carries the sum over all rows.
 
-    Rows are range-partitioned on the order.  Inside a partition a running
-    sum gives each row its local offset; the partitions' totals, one row
-    per partition, are summed in order and broadcast back.  No task holds
-    more than one partition.  ``order`` must identify rows uniquely.
-    With ``total`` set, that column carries the sum over all rows.
+    The whole table is one group of ``offsets_within_groups``: rows are
+    range-partitioned on the order, so no task holds more than one
+    partition, and only one total per partition is combined.
     """
-    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    ranged = (df.repartitionByRange(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_w", w))
-    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_local", F.sum("_w").over(local) - F.col("_w"))
-    # One row per partition of the input: bounded by the partition count.
-    totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_n"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select("_part", (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"),
-                            F.sum("_n").over(Window.partitionBy()).alias("_all"))
-    out = (ranged.join(F.broadcast(offsets), "_part")
-           .withColumn(name, F.col("_offset") + F.col("_local")))
-    if total:
-        out = out.withColumn(total, F.col("_all"))
-    return out.drop("_part", "_w", "_local", "_offset", "_all")
+    return offsets_within_groups(df, [], [F.col(c) for c in order],
+                                 weight=None if weight is None else F.col(weight),
+                                 name=name, total=total)
 
 
 def quote_prefix(quotes: DataFrame, divisor: int) -> DataFrame:
