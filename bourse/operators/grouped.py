@@ -37,7 +37,10 @@ def offsets_within_groups(df: DataFrame, keys: list[str], order: list[Column],
     offsets = totals.select(*keys, "_part",
                             (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"),
                             F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"))
-    # The offsets table is small: one row per group and partition.
+    # One row per group and partition.  Without group keys that is one row
+    # per partition, a proven bound, so it is broadcast.
+    if not keys:
+        offsets = F.broadcast(offsets)
     out = (ranged.join(offsets, keys + ["_part"])
            .withColumn(name, F.col("_offset") + F.col("_local")))
     if total:
