@@ -211,3 +211,49 @@ def test_one_day_with_two_closes_uses_both(spark):
     parsed = spark.createDataFrame(rows, schemas.PARSED_QUOTE)
     year = reports.ticker_report(parsed).first().years[0]
     assert year.pct_change == pytest.approx(20.0) and year.avg_volume == 6.0
+
+
+def _quotes(spark, rows):
+    # Invented quotes: (ticker, sector, industry, close, volume, date).
+    return spark.createDataFrame(
+        [(t, "", s, i, c, c, c, v, dt.date.fromisoformat(d)) for t, s, i, c, v, d in rows],
+        schemas.QUOTES)
+
+
+def test_ties_go_to_smallest_ticker_and_rows_keep_both(spark):
+    q = _quotes(spark, [
+        ("BBB", "S", "I", 10.0, 50.0, "2016-01-04"), ("BBB", "S", "I", 20.0, 50.0, "2016-12-30"),
+        ("AAA", "S", "I", 5.0, 50.0, "2016-01-04"), ("AAA", "S", "I", 10.0, 10.0, "2016-12-30")])
+    ty = stats.ticker_year_stats(q)
+    iy = stats.industry_year_stats(ty).first()
+    assert (iy.gainer_ticker, iy.volume_ticker) == ("AAA", "AAA")
+    greatest = variants.industry_leaders_greatest_ticker(ty).first()
+    assert (greatest.gainer_ticker, greatest.volume_ticker) == ("BBB", "BBB")
+    assert variants.top_gainer_rows_by_industry(ty).count() == 2
+    assert variants.top_volume_rows_by_industry(q).count() == 3
+
+
+def test_equal_scores_rank_by_sector_name(spark):
+    q = _quotes(spark, [("X1", "ZED", "I", 7.0, 1.0, "2016-01-04"),
+                        ("X2", "ALPHA", "J", 7.0, 1.0, "2016-01-04")])
+    ranking = stats.sector_ranking(stats.industry_year_stats(stats.ticker_year_stats(q)))
+    assert [(r.sector, r.rank) for r in ranking.orderBy("rank").collect()] == [
+        ("ALPHA", 1), ("ZED", 2)]
+
+
+def test_header_only_file_gives_empty_typed_result(spark):
+    header = ",ticker,name,sector,industry,close,low,high,volume,date"
+    lines = spark.createDataFrame([(1, "f.csv", 1, header)], schemas.QUOTE_LINES)
+    parsed = parse_quote_lines(lines)
+    assert parsed.count() == 0
+    assert [f.name for f in parsed.schema.fields] == [f.name for f in schemas.PARSED_QUOTE.fields]
+    assert reports.ticker_report(parsed).count() == 0
+
+
+def test_nested_report_explodes_back_to_the_flat_table(ty):
+    report = reports.feed_ticker_report(ty)
+    flat = (report.select("ticker", "name", F.explode("years").alias("y"))
+            .select("ticker", "name", "y.*"))
+    cols = ["ticker", "name"] + reports.TICKER_YEAR_FIELDS
+    assert flat.exceptAll(ty.select(*cols)).count() == 0
+    assert ty.select(*cols).exceptAll(flat).count() == 0
