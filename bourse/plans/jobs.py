@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourse.operators import (approx, feed, listings as listing_ops, models, quality,
                               quotes as quote_ops, rankings, series, stats, variants)
-from bourse.plans import render, reports
+from bourse.plans import publish, render, reports
 from bourse.session import new_output_dir
 from bourse.sources import csv_files, quote_lines as quote_files, tables
 from bourse.sources.sinks import write_and_read
@@ -399,3 +399,11 @@ def industry_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     industry CSV report."""
     parsed, _ = ingested_quote_files(spark, data_dir)
     return reports.industry_report(parsed)
+
+
+# ---------------------------------------------------------------- scheduled run
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes every feed-built report in one run that computes each stage
+    once; returns the manifest of written outputs."""
+    return publish.publish_reports_job(spark, data_dir)

@@ -117,3 +117,20 @@ def test_industry_year_totals_add_up(spark, data_root):
     ty = jobs.ticker_years(spark, folder)
     iy = stats.industry_year_stats(ty)
     assert iy.agg(F.sum("tickers")).first()[0] == ty.count()
+
+
+def test_published_reports_equal_the_single_jobs(spark, data_root):
+    from bourse.plans import publish
+    from tests.compare import rows_of, spark_rows
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="publish-test-"), "run")
+    manifest = {r.output: r.rows for r in publish.publish_reports(spark, folder, out).collect()}
+    assert manifest["quotes"] == jobs.quotes(spark, folder).count()
+    for name, job in (("sector_report", jobs.feed_sector_report),
+                      ("ticker_report", jobs.feed_ticker_report)):
+        written = spark.read.parquet(os.path.join(out, name))
+        expected = job(spark, folder)
+        assert rows_of(spark_rows(written), expected.columns) == rows_of(
+            spark_rows(expected), expected.columns)
+    text = spark.read.text(os.path.join(out, "sector_report_text")).count()
+    assert text == manifest["sector_report_lines"]
