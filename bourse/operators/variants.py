@@ -147,6 +147,18 @@ def ticker_year_text_extremes(parsed: DataFrame) -> DataFrame:
                 F.max(text("volume_text")).alias("max_volume_text")))
 
 
+def top_volume_text_rows_by_industry(parsed: DataFrame) -> DataFrame:
+    """Quote-file rows whose volume, compared as the text written in the
+    file, is the greatest per (industry label, year), sector ignored, every
+    tie kept.  In text order ``950.0`` beats ``1000.0``, so this names the
+    leader the way a string comparison of the file does."""
+    rows = (parsed.where(F.col("volume_text") != "")
+            .withColumn("year", trade_year("date")))
+    best = rows.groupBy("industry", "year").agg(F.max("volume_text").alias("volume_text"))
+    return (rows.join(best, ["industry", "year", "volume_text"])
+            .select("sector", "industry", "year", "ticker", "date", "volume_text"))
+
+
 # DuckDB statements stating what the variants return.
 
 def _sql():
@@ -211,3 +223,15 @@ FROM parsed GROUP BY ALL"""
 
 
 TEXT_EXTREMES_SQL = _text_extremes_sql()
+
+
+def _text_volume_sql():
+    from bourse.sources.quote_lines import CLASSIFIED_LINES_CTE
+    return f"""WITH {CLASSIFIED_LINES_CTE},
+r AS (SELECT *, CAST(year(date) AS INTEGER) AS year FROM parsed WHERE volume_text <> '')
+SELECT sector, industry, year, ticker, date, volume_text FROM (
+    SELECT *, max(volume_text) OVER (PARTITION BY industry, year) AS best FROM r)
+WHERE volume_text = best"""
+
+
+TOP_VOLUME_TEXT_ROWS_SQL = _text_volume_sql()

@@ -275,6 +275,11 @@ def ticker_year_text_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.ticker_year_text_extremes(parsed)
 
 
+def top_volume_text_rows_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, _ = ingested_quote_files(spark, data_dir)
+    return variants.top_volume_text_rows_by_industry(parsed)
+
+
 # ---------------------------------------------------------------- time series
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
