@@ -105,3 +105,33 @@ def test_snapshot_then_newer_batches_equal_full_read(spark):
     full = stream_jobs.read_current_bars(spark, table)
     cols = ["ticker", "date", "close", "msg_id"]
     assert sorted(combined.select(*cols).collect()) == sorted(full.select(*cols).collect())
+
+
+def test_quotes_and_yearly_stats_streams_survive_a_restart(spark):
+    from bourse.operators import quotes as quote_ops, stats
+    rows = _messages()
+    listings = spark.createDataFrame([("AAA", "NYSE", "A, INC", "TECH", "CHIPS")], schemas.LISTINGS)
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(root, "in")
+
+    def run():
+        stream_jobs.start_prepare_quotes(stream_jobs.feed_stream(spark, landing, 1), listings,
+                                         os.path.join(root, "quotes"),
+                                         os.path.join(root, "cp-quotes")).awaitTermination()
+        stream_jobs.start_ticker_year_stats(stream_jobs.feed_stream(spark, landing, 1),
+                                            os.path.join(root, "bars"),
+                                            os.path.join(root, "stats"),
+                                            os.path.join(root, "cp-stats")).awaitTermination()
+
+    _land(spark, rows[:9], landing, 2)
+    run()
+    _land(spark, rows[9:], landing, 3)
+    run()
+    prices = spark.createDataFrame(rows, schemas.DAILY_PRICES)
+    want_quotes = quote_ops.prepare_quotes(listings, prices)
+    got_quotes = stream_jobs.read_quotes(spark, os.path.join(root, "quotes"))
+    assert sorted(got_quotes.collect()) == sorted(want_quotes.collect())
+    cols = stream_jobs.STREAM_STATS_COLUMNS
+    want = stats.ticker_year_stats(want_quotes).select(*cols)
+    got = stream_jobs.read_ticker_year_stats(spark, os.path.join(root, "stats"))
+    assert sorted(got.collect()) == sorted(want.collect())
