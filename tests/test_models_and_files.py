@@ -134,3 +134,19 @@ def test_published_reports_equal_the_single_jobs(spark, data_root):
             spark_rows(expected), expected.columns)
     text = spark.read.text(os.path.join(out, "sector_report_text")).count()
     assert text == manifest["sector_report_lines"]
+
+
+def test_imputation_held_out_accuracy(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    if not os.path.isdir(folder):
+        pytest.skip("no sf0.1 folder")
+    clean = jobs.clean_listings(spark, folder).where(F.col("sector") != "").cache()
+    held = F.abs(F.xxhash64("ticker")) % 5 == 0
+    truth = {r.ticker: r.sector for r in clean.where(held).collect()}
+    masked = clean.withColumn("sector", F.when(held, F.lit("")).otherwise(F.col("sector")))
+    predicted = {r.ticker: r.predicted_sector
+                 for r in models.impute_missing_sectors(masked).collect()}
+    assert set(predicted) == set(truth)
+    right = sum(predicted[t] == truth[t] for t in truth)
+    majority = max(list(truth.values()).count(s) for s in set(truth.values()))
+    assert right / len(truth) >= 0.8 and right >= majority
