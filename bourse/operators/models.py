@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from bourse.operators import series, stats
 
 
+def _empty(df: DataFrame) -> bool:
+    return df.limit(1).count() == 0
+
+
 def _listing_terms() -> F.Column:
     words = F.split(F.lower(F.regexp_replace("name", r"[^\p{L}\p{N}]+", " ")), " ")
     words = F.filter(words, lambda w: w != "")
@@ -36,6 +40,10 @@ def impute_missing_sectors(clean: DataFrame, features: int = 1 << 12) -> DataFra
     """
     labelled = clean.where(F.col("sector") != "")
     unlabelled = clean.where(F.col("sector") == "")
+    if _empty(labelled):
+        # No sector to learn: every prediction stays NULL.
+        return unlabelled.select("ticker", "industry",
+                                 F.lit(None).cast("string").alias("predicted_sector"))
     by_industry = (labelled.where(F.col("industry") != "")
                    .groupBy("industry", "sector").agg(F.count(F.lit(1)).alias("_n"))
                    .groupBy("industry").agg(
@@ -77,6 +85,9 @@ def ticker_return_clusters(quotes: DataFrame, k: int = 4, seed: int = 7) -> Data
     (k-means); returns each stock's cluster and distance to its centre."""
     profiles = monthly_return_profiles(quotes)
     cols = [f"m{m}" for m in range(1, 13)]
+    if _empty(profiles):
+        return profiles.select("ticker", F.lit(None).cast("int").alias("cluster"),
+                               F.lit(None).cast("double").alias("distance"), *cols)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -129,12 +140,17 @@ def next_year_direction_model(quotes: DataFrame, test_years: int = 1) -> DataFra
     split = (F.when(F.col("label").isNull(), F.lit("unlabelled"))
              .when(F.col("year") > cut, F.lit("test")).otherwise(F.lit("train")))
     examples = examples.withColumn("split", split)
+    train = examples.where(F.col("split") == "train")
+    if _empty(train):
+        return examples.select("ticker", "year", "split", "label",
+                               F.lit(None).cast("double").alias("predicted_up"),
+                               F.lit(None).cast("double").alias("probability_up"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=DIRECTION_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(examples.where(F.col("split") == "train"))
+    model = pipeline.fit(train)
     scored = model.transform(examples)
     return scored.select("ticker", "year", "split", "label",
                          F.col("prediction").alias("predicted_up"),

@@ -150,3 +150,14 @@ def test_imputation_held_out_accuracy(spark, data_root):
     right = sum(predicted[t] == truth[t] for t in truth)
     majority = max(list(truth.values()).count(s) for s in set(truth.values()))
     assert right / len(truth) >= 0.8 and right >= majority
+
+
+def test_models_accept_inputs_with_nothing_to_learn(spark):
+    empty_quotes = spark.createDataFrame([], schemas.QUOTES)
+    assert models.ticker_return_clusters(empty_quotes).count() == 0
+    assert models.next_year_direction_model(empty_quotes).count() == 0
+    # Invented listings, none with a sector.
+    rows = [("U1", "NYSE", "Omega", None, "BANKS")]
+    clean = clean_listings(spark.createDataFrame(rows, schemas.LISTINGS))
+    got = models.impute_missing_sectors(clean).collect()
+    assert [(r.ticker, r.predicted_sector) for r in got] == [("U1", None)]
