@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bourse.schemas import QUOTE_LINES
+
 # One CSV field: quoted (inner quotes doubled), unquoted, or empty.
 FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
 WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
@@ -98,7 +100,9 @@ def ingest_quote_lines(lines: DataFrame, path: str) -> None:
 
 def read_ingested(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """The parsed rows and the quarantined lines written by ``ingest_quote_lines``."""
-    written = spark.read.parquet(path)
+    # The schema is stated, so a run with no lines at all still reads back.
+    schema = classify_quote_lines(spark.createDataFrame([], QUOTE_LINES)).schema
+    written = spark.read.schema(schema).parquet(path)
     parsed = written.where(F.col("outcome") == "accepted")
     rejects = written.where(~F.col("outcome").isin("accepted", "skipped")).select(
         "line_id", "file_name", "line_no", F.col("outcome").alias("reason"))

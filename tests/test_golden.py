@@ -257,3 +257,12 @@ def test_nested_report_explodes_back_to_the_flat_table(ty):
     cols = ["ticker", "name"] + reports.TICKER_YEAR_FIELDS
     assert flat.exceptAll(ty.select(*cols)).count() == 0
     assert ty.select(*cols).exceptAll(flat).count() == 0
+
+
+def test_reports_of_an_empty_quote_file_folder(spark, tmp_path):
+    from bourse.sources import quote_lines as ql
+    lines = spark.createDataFrame([], schemas.QUOTE_LINES)
+    ql.ingest_quote_lines(lines, str(tmp_path / "ingested"))
+    parsed, rejects = ql.read_ingested(spark, str(tmp_path / "ingested"))
+    assert parsed.count() == 0 and rejects.count() == 0
+    assert reports.sector_report(parsed).count() == 0
