@@ -23,6 +23,7 @@ from bourse.sources.sinks import write_and_read
 # ---------------------------------------------------------------- inputs
 
 def current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's current bar per ticker and trade date (latest message wins)."""
     return feed.current_bars(tables.read_daily_prices(spark, data_dir))
 
 
@@ -33,16 +34,20 @@ def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-year statistics of the quotes table, as a lazy plan."""
     return stats.ticker_year_stats(quotes(spark, data_dir))
 
 
 def industry_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry-year statistics of the quotes table, as a lazy plan."""
     return stats.industry_year_stats(ticker_years(spark, data_dir))
 
 
 # ---------------------------------------------------------------- preparation
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned listing per ticker: missing-value words blanked, commas removed from names
+    and industries."""
     return listing_ops.clean_listings(tables.read_listings(spark, data_dir))
 
 
@@ -53,6 +58,8 @@ def resolve_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_price_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full merge of cleaned listings and current bars, keeping unlisted bars and unpriced
+    listings."""
     return quote_ops.listing_price_merge(tables.read_listings(spark, data_dir),
                                          tables.read_daily_prices(spark, data_dir))
 
@@ -66,18 +73,24 @@ def prepare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- statistics
 
 def ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock and year: first and last close, change, range, mean and peak volume, sums and
+    days."""
     return ticker_years(spark, data_dir)
 
 
 def industry_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector, industry and year: totals, industry change, top gainer and volume leader."""
     return industry_years(spark, data_dir)
 
 
 def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sectors scored by their industries' closing totals in each industry's latest year, and
+    ranked."""
     return stats.sector_ranking(industry_years(spark, data_dir))
 
 
 def industry_best_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and industry: the best yearly industry change and its year."""
     return stats.industry_best_year_change(industry_years(spark, data_dir))
 
 
@@ -92,11 +105,14 @@ def ingested_quote_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def parse_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed quote rows of the merged quote files; rejected lines go to the quarantine beside
+    them."""
     parsed, _ = ingested_quote_files(spark, data_dir)
     return parsed.select(*quote_files.PARSED_COLUMNS)
 
 
 def quote_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged quote lines that cannot be read as a dated ten-field quote, with the reason."""
     _, rejects = ingested_quote_files(spark, data_dir)
     return rejects
 
@@ -111,6 +127,7 @@ def ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-stock report as numbered text lines; also written as a text file."""
     parsed, _ = ingested_quote_files(spark, data_dir)
     lines = write_and_read(spark, render.ticker_report_lines(reports.ticker_report(parsed)),
                            new_output_dir(spark, "ticker_report_lines"))
@@ -128,6 +145,7 @@ def sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked sector report as numbered text lines; also written as a text file."""
     parsed, _ = ingested_quote_files(spark, data_dir)
     lines = write_and_read(spark, render.sector_report_lines(reports.sector_report(parsed)),
                            new_output_dir(spark, "sector_report_lines"))
@@ -136,6 +154,7 @@ def sector_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-stock report as headerless CSV cells; also written, refusing to overwrite."""
     parsed, _ = ingested_quote_files(spark, data_dir)
     cells = render.ticker_report_cells(reports.ticker_report(parsed))
     render.write_headerless_csv(cells, new_output_dir(spark, "ticker_report_csv"))
@@ -143,6 +162,8 @@ def ticker_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The industry report (volume totals and labelled leaders) as headerless CSV cells; also
+    written."""
     parsed, _ = ingested_quote_files(spark, data_dir)
     cells = render.industry_report_cells(reports.industry_report(parsed))
     render.write_headerless_csv(cells, new_output_dir(spark, "industry_report_csv"))
@@ -152,11 +173,13 @@ def industry_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports from the feed
 
 def feed_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-stock yearly report built from the feed and listings; written as a table."""
     report = reports.feed_ticker_report(ticker_years(spark, data_dir))
     return write_and_read(spark, report, new_output_dir(spark, "feed_ticker_report"))
 
 
 def feed_sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked sector report built from the feed and listings; written as a table."""
     report = reports.feed_sector_report(industry_years(spark, data_dir))
     return write_and_read(spark, report, new_output_dir(spark, "feed_sector_report"))
 
@@ -164,10 +187,12 @@ def feed_sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feed quality
 
 def _prices(spark, data_dir):
+    """The raw feed table of a data folder."""
     return tables.read_daily_prices(spark, data_dir)
 
 
 def _listings(spark, data_dir):
+    """The listings table of a data folder."""
     return tables.read_listings(spark, data_dir)
 
 
@@ -181,30 +206,39 @@ def validate_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages delivered more than once, with the number of copies."""
     return feed.duplicate_price_messages(_prices(spark, data_dir))
 
 
 def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-days published more than once: first and current message and whether the close
+    changed."""
     return feed.price_corrections(_prices(spark, data_dir))
 
 
 def late_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages published more than three days after their trade date began, with the delay in
+    hours."""
     return feed.late_price_messages(_prices(spark, data_dir))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-years whose change differs between first-published and current bars."""
     return quality.restatement_impact(_listings(spark, data_dir), _prices(spark, data_dir))
 
 
 def prices_without_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded tickers with no listing line, with bar count and date range."""
     return quality.prices_without_listing(_listings(spark, data_dir), _prices(spark, data_dir))
 
 
 def listings_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed tickers with no dated bar in the feed."""
     return quality.listings_without_prices(_listings(spark, data_dir), _prices(spark, data_dir))
 
 
 def listing_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector and industry labels that differ only in case or surrounding spaces."""
     return listing_ops.listing_label_variants(_listings(spark, data_dir))
 
 
@@ -232,30 +266,39 @@ def quote_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- variants
 
 def ticker_year_market_anchored_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock-year, the change between the whole market's first and last trading day."""
     return variants.ticker_year_market_anchored_change(quotes(spark, data_dir))
 
 
 def market_boundary_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes on the market's first or last trading day of their year."""
     return variants.market_boundary_quotes(quotes(spark, data_dir))
 
 
 def ticker_boundary_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes on each stock's own first or last trading day of the year."""
     return variants.ticker_boundary_quotes(quotes(spark, data_dir))
 
 
 def daily_quotes_with_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote with its stock-year's percent change."""
     return variants.daily_quotes_with_year_change(quotes(spark, data_dir))
 
 
 def top_gainer_rows_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-years with the greatest change per industry label and year, sector ignored, ties
+    kept."""
     return variants.top_gainer_rows_by_industry(ticker_years(spark, data_dir))
 
 
 def top_volume_rows_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes with the greatest daily volume per industry label and year, sector ignored, ties
+    kept."""
     return variants.top_volume_rows_by_industry(quotes(spark, data_dir))
 
 
 def industry_leaders_across_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry-years whose label-wide leaders both fall in one sector, with their labels."""
     q = prepare_quotes(spark, data_dir)
     return variants.industry_leaders_across_sectors(
         variants.top_gainer_rows_by_industry(stats.ticker_year_stats(q)),
@@ -263,19 +306,23 @@ def industry_leaders_across_sectors(spark: SparkSession, data_dir: str) -> DataF
 
 
 def industry_leaders_greatest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry leaders with ties resolved to the greatest ticker."""
     return variants.industry_leaders_greatest_ticker(ticker_years(spark, data_dir))
 
 
 def ticker_year_high_at_max_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock-year, the high of the day with the greatest low."""
     return variants.ticker_year_high_at_max_low(quotes(spark, data_dir))
 
 
 def ticker_year_text_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock-year of the quote files, extremes compared as the text written in the file."""
     parsed, _ = ingested_quote_files(spark, data_dir)
     return variants.ticker_year_text_extremes(parsed)
 
 
 def top_volume_text_rows_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote-file rows leading their industry-year by volume compared as text."""
     parsed, _ = ingested_quote_files(spark, data_dir)
     return variants.top_volume_text_rows_by_industry(parsed)
 
@@ -283,78 +330,96 @@ def top_volume_text_rows_by_industry(spark: SparkSession, data_dir: str) -> Data
 # ---------------------------------------------------------------- time series
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quote, the previous close of the same stock and the percent change from it."""
     return series.daily_returns(quotes(spark, data_dir))
 
 
 def monthly_ticker_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per stock and calendar month."""
     return series.monthly_ticker_bars(quotes(spark, data_dir))
 
 
 def rolling_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quote, the mean close over it and up to nineteen preceding quotes."""
     return series.rolling_average_close(quotes(spark, data_dir))
 
 
 def volume_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes with at least five times the mean volume of the twenty before them."""
     return series.volume_spike_days(quotes(spark, data_dir))
 
 
 def ticker_year_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock-year, the sample standard deviation of daily returns."""
     return series.ticker_year_volatility(series.daily_returns(quotes(spark, data_dir)))
 
 
 def ticker_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock-year, correlation and beta of daily returns against the market return."""
     return series.ticker_market_beta(series.daily_returns(quotes(spark, data_dir)))
 
 
 def ticker_year_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock-year, the largest fall from an earlier peak and when it was reached."""
     return series.ticker_year_drawdown(quotes(spark, data_dir))
 
 
 def rising_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock-year, the longest run of rising closes and where it ended."""
     return series.rising_streaks(quotes(spark, data_dir))
 
 
 def ticker_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock, its whole history: first and last close, total change, years and quotes."""
     return series.ticker_lifetime_summary(quotes(spark, data_dir))
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaks of more than a week between a stock's consecutive quotes."""
     return series.trading_gaps(quotes(spark, data_dir))
 
 
 # ---------------------------------------------------------------- rankings and summaries
 
 def top_k_gainers_per_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five greatest yearly changes per sector and year."""
     return rankings.top_k_gainers_per_sector_year(ticker_years(spark, data_dir))
 
 
 def ticker_rank_in_industry_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's rank by yearly change within its industry-year."""
     return rankings.ticker_rank_in_industry_year(ticker_years(spark, data_dir))
 
 
 def sector_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and year: stocks, volume, mean and median change, advancers, decliners."""
     return rankings.sector_year_summary(ticker_years(spark, data_dir))
 
 
 def yearly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year across the market: stocks, quotes, volume, mean change, advancers, decliners."""
     return rankings.yearly_market_summary(ticker_years(spark, data_dir))
 
 
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_tickers_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stocks per sector and year (HyperLogLog)."""
     return approx.approx_distinct_tickers_sector_year(quotes(spark, data_dir))
 
 
 def approx_volume_quantiles_industry_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily volume per industry-year."""
     return approx.approx_volume_quantiles_industry_year(quotes(spark, data_dir))
 
 
 def approx_return_quantiles_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentiles of daily returns per year."""
     return approx.approx_return_quantiles_year(series.daily_returns(quotes(spark, data_dir)))
 
 
 def approx_feed_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, tickers holding at least one percent of the feed's messages."""
     return approx.feed_heavy_tickers(_prices(spark, data_dir))
 
 
@@ -379,10 +444,12 @@ def impute_missing_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means clusters of stocks by their monthly return profile."""
     return models.ticker_return_clusters(quotes(spark, data_dir))
 
 
 def next_year_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model of next-year direction, scored on held-out years."""
     return models.next_year_direction_model(prepare_quotes(spark, data_dir))
 
 

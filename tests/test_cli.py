@@ -5,7 +5,7 @@ from bourse.__main__ import job_names, main
 
 def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == job_names()
     for name in ("prepare_quotes", "sector_report", "publish_reports", "ticker_market_beta"):
         assert name in listed
