@@ -58,12 +58,12 @@ def first_published_bars(prices: DataFrame, columns: list[str] | None = None) ->
 def message_counts(prices: DataFrame) -> DataFrame:
     """Distinct messages per dated (ticker, date).
 
-    Only the narrow (ticker, date, msg_id) projection is shuffled, once,
-    hash-partitioned on (ticker, date) so the de-duplication and the count
-    share that exchange.
+    Only the narrow (ticker, date, msg_id) projection is shuffled.  Copies
+    are folded on all three columns, so even a ticker-day holding a large
+    share of the feed spreads over many tasks; the per-day counts are then
+    combined partially before their own small shuffle.
     """
-    ids = (prices.where(F.col("date").isNotNull()).select("ticker", "date", "msg_id")
-           .repartition("ticker", "date"))
+    ids = prices.where(F.col("date").isNotNull()).select("ticker", "date", "msg_id")
     return (ids.distinct().groupBy("ticker", "date")
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -74,7 +74,7 @@ def resolve_price_revisions(prices: DataFrame) -> DataFrame:
 
     The bar values are picked by a partial aggregation that collapses a hot
     ticker's re-sends before the shuffle; the message count comes from the
-    narrow id projection.  Both sides arrive hash-partitioned on
+    narrow id projection.  Both sides end hash-partitioned on
     (ticker, date), so their join adds no exchange.
     """
     bars = current_bars(prices)
