@@ -46,31 +46,3 @@ def pct_change(first: Column | str, last: Column | str) -> Column:
     change = (last - first) / first * F.lit(100.0)
     return F.when(first.isNull() | last.isNull() | (first == 0),
                   F.lit(None).cast("double")).otherwise(change)
-
-
-def earliest(value: Column | str, order: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: ``value`` of the row with the smallest ``order``, skipping rows
-    where ``where`` is false or ``value`` is NULL."""
-    value, order = col_(value), col_(order)
-    keep = value.isNotNull() if where is None else (where & value.isNotNull())
-    return F.min_by(value, F.when(keep, order))
-
-
-def latest(value: Column | str, order: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: ``value`` of the row with the greatest ``order``."""
-    value, order = col_(value), col_(order)
-    keep = value.isNotNull() if where is None else (where & value.isNotNull())
-    return F.max_by(value, F.when(keep, order))
-
-
-def argmax_ticker(value: Column | str, ticker: Column | str = "ticker",
-                  greatest_ticker: bool = False) -> Column:
-    """Aggregate: the ticker with the greatest non-NULL ``value``.
-
-    Ties go to the smallest ticker, or the greatest with
-    ``greatest_ticker=True``.  NULL values never win.
-    """
-    value, ticker = col_(value), col_(ticker)
-    if greatest_ticker:
-        return F.max_by(ticker, F.when(value.isNotNull(), F.struct(value, ticker)))
-    return F.min_by(ticker, F.when(value.isNotNull(), F.struct(-value, ticker)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.functions.columns import argmax_ticker, pct_change, trade_year
+from bourse.functions.columns import pct_change, trade_year
 
 TICKER_YEAR_COLUMNS = [
     "ticker", "name", "sector", "industry", "year", "first_date", "last_date",
@@ -92,25 +92,38 @@ def industry_year_stats(ty: DataFrame, greatest_ticker: bool = False) -> DataFra
     greatest non-NULL change and the volume leader the greatest peak volume;
     ties go to the smallest ticker, or the greatest with
     ``greatest_ticker=True``.
+
+    The totals and the winning values are one hash aggregation.  Only the
+    members that hold a winning value (a few per group) are joined back and
+    choose the ticker, so the string tie-break never sorts the whole table.
     """
-    starts = F.when(F.col("first_date").isNotNull(),
-                    F.struct(F.col("first_date"), F.col("ticker")))
-    ends = F.when(F.col("last_date").isNotNull(),
-                  F.struct(F.unix_date("last_date") * -1, F.col("ticker")))
-    out = ty.groupBy(*INDUSTRY_KEYS).agg(
+    keys = INDUSTRY_KEYS
+    totals = ty.groupBy(*keys).agg(
         F.sum("sum_close").alias("sum_close"),
         F.sum("sum_volume").alias("sum_volume"),
         F.sum("peak_volume").alias("sum_peak_volume"),
-        F.min_by("first_close", starts).alias("_first"),
-        F.min_by("last_close", ends).alias("_last"),
-        argmax_ticker("pct_change", greatest_ticker=greatest_ticker).alias("gainer_ticker"),
         F.max("pct_change").alias("gainer_pct"),
-        argmax_ticker("peak_volume", greatest_ticker=greatest_ticker).alias("volume_ticker"),
         F.max("peak_volume").alias("volume_peak"),
+        F.min("first_date").alias("_first_date"),
+        F.max("last_date").alias("_last_date"),
         F.count(F.lit(1)).alias("tickers"),
     )
+    bests = totals.select(*keys, "gainer_pct", "volume_peak", "_first_date", "_last_date")
+    is_gainer = F.col("pct_change") == F.col("gainer_pct")
+    is_volume = F.col("peak_volume") == F.col("volume_peak")
+    starts = F.col("first_date") == F.col("_first_date")
+    ends = F.col("last_date") == F.col("_last_date")
+    candidates = ty.join(bests, keys).where(is_gainer | is_volume | starts | ends)
+    pick = F.max if greatest_ticker else F.min
+    leaders = candidates.groupBy(*keys).agg(
+        pick(F.when(is_gainer, F.col("ticker"))).alias("gainer_ticker"),
+        pick(F.when(is_volume, F.col("ticker"))).alias("volume_ticker"),
+        F.min_by("first_close", F.when(starts, F.col("ticker"))).alias("_first"),
+        F.min_by("last_close", F.when(ends, F.col("ticker"))).alias("_last"),
+    )
+    out = totals.join(leaders, keys, "left")
     return out.select(
-        *INDUSTRY_KEYS, "sum_close", "sum_volume", "sum_peak_volume",
+        *keys, "sum_close", "sum_volume", "sum_peak_volume",
         pct_change("_first", "_last").alias("industry_change"),
         "gainer_ticker", "gainer_pct", "volume_ticker", "volume_peak", "tickers")
 
