@@ -34,6 +34,16 @@ def strip_commas(c: Column | str) -> Column:
     return F.translate(col_(c), ",", "")
 
 
+#: Decimal notation, without words such as NaN or type suffixes.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def to_number(c: Column | str) -> Column:
+    """The text as a double; NULL unless it is a plain decimal number."""
+    c = col_(c)
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
+
+
 def trade_year(date: Column | str = "date") -> Column:
     return F.year(col_(date))
 

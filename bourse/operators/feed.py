@@ -9,6 +9,9 @@ with the latest ``sent_at``, ties to the greatest ``msg_id``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,25 +84,29 @@ def resolve_price_revisions(prices: DataFrame) -> DataFrame:
     return bars.join(message_counts(prices), ["ticker", "date"])
 
 
-def validate_daily_prices(prices: DataFrame) -> DataFrame:
-    """One row per (message, rule broken).  Rules:
-
-    ``null_date``, ``null_close``, ``null_volume``, ``nonpositive_close``,
-    ``negative_volume``, ``low_above_high`` and ``close_outside_range``
-    (close below low or above high, all three present).
-    """
+def bar_rules() -> list[tuple[str, Column]]:
+    """The rules of a bar by name, each true where it is broken."""
     c, lo, hi, v = F.col("close"), F.col("low"), F.col("high"), F.col("volume")
-    rules = [
+    return [
         ("null_date", F.col("date").isNull()),
         ("null_close", c.isNull()),
         ("null_volume", v.isNull()),
         ("nonpositive_close", c <= 0),
         ("negative_volume", v < 0),
         ("low_above_high", lo > hi),
-        ("close_outside_range", (c < lo) | (c > hi)),
+        ("close_outside_range", lo.isNotNull() & hi.isNotNull() & ((c < lo) | (c > hi))),
     ]
+
+
+def validate_daily_prices(prices: DataFrame) -> DataFrame:
+    """One row per (message, rule broken).  Rules:
+
+    ``null_date``, ``null_close``, ``null_volume``, ``nonpositive_close``,
+    ``negative_volume``, ``low_above_high`` and ``close_outside_range``
+    (close below low or above high, all three present).
+    """
     broken = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in bar_rules()]),
         lambda r: r.isNotNull(),
     )
     # Rules are checked on raw rows; only failing rows are shuffled to drop
@@ -113,11 +120,9 @@ def validate_daily_prices(prices: DataFrame) -> DataFrame:
 
 
 def passing_messages(prices: DataFrame) -> DataFrame:
-    """The messages that break none of the bar rules, passed on as
-    delivered.  Only the failing ids are shuffled; adaptive execution
-    broadcasts them when they are few."""
-    failing = validate_daily_prices(prices).select("msg_id")
-    return prices.join(failing, "msg_id", "left_anti")
+    """The messages that break none of the bar rules, passed on as delivered."""
+    fails = reduce(or_, [F.coalesce(cond, F.lit(False)) for _, cond in bar_rules()])
+    return prices.where(~fails)
 
 
 def duplicate_price_messages(prices: DataFrame) -> DataFrame:
@@ -147,13 +152,12 @@ def price_corrections(prices: DataFrame) -> DataFrame:
                       .alias("close_changed"))
 
 
-def late_price_messages(prices: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Messages published more than ``lateness`` after their trade date began
+def late_price_messages(prices: DataFrame, lateness: int = 3) -> DataFrame:
+    """Messages published more than ``lateness`` days after their trade date began
     (00:00 UTC), with the delay in hours."""
     start = day_start_utc()
     delay = (F.unix_micros("sent_at") - F.unix_micros(start)) / F.lit(3_600_000_000.0)
-    late = prices.where(F.col("date").isNotNull()
-                        & (F.col("sent_at") > start + F.expr(f"INTERVAL {lateness}")))
+    late = prices.where(F.col("date").isNotNull() & is_late(lateness))
     return (late.select("msg_id", "ticker", "date", "sent_at", delay.alias("delay_hours"))
             .distinct())
 
@@ -168,10 +172,11 @@ def hour_start_utc(ts: str = "sent_at") -> Column:
     return F.timestamp_seconds(F.floor(F.unix_micros(F.col(ts)) / 3_600_000_000) * 3600)
 
 
-def is_late(lateness: str = "3 days") -> Column:
-    """True for an undated message or one sent after date + ``lateness``."""
-    start = day_start_utc()
-    return F.col("date").isNull() | (F.col("sent_at") > start + F.expr(f"INTERVAL {lateness}"))
+def is_late(lateness: int = 3) -> Column:
+    """True for an undated message or one sent more than ``lateness`` times 24
+    hours after its trade date began."""
+    delay = F.unix_micros("sent_at") - F.unix_micros(day_start_utc())
+    return F.col("date").isNull() | (delay > lateness * 86_400_000_000)
 
 
 # DuckDB statements stating what the feed operators return, used as
@@ -198,7 +203,7 @@ rules AS (
     UNION ALL SELECT msg_id, 'negative_volume', ticker, date, sent_at FROM m WHERE volume < 0
     UNION ALL SELECT msg_id, 'low_above_high', ticker, date, sent_at FROM m WHERE low > high
     UNION ALL SELECT msg_id, 'close_outside_range', ticker, date, sent_at FROM m
-        WHERE close < low OR close > high)
+        WHERE low IS NOT NULL AND high IS NOT NULL AND (close < low OR close > high))
 SELECT msg_id, rule, ticker, date, sent_at FROM rules"""
 
 DUPLICATE_PRICE_MESSAGES_SQL = """SELECT msg_id, count(*) AS copies, any_value(ticker) AS ticker,

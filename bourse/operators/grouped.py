@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.session import new_output_dir
+from bourse.sources.sinks import write_and_read
+
 
 def offsets_within_groups(df: DataFrame, keys: list[str], order: list[Column],
                           weight: Column | None = None, name: str = "offset",
@@ -22,11 +25,16 @@ def offsets_within_groups(df: DataFrame, keys: list[str], order: list[Column],
 
     ``order`` must make rows unique within a group.  With ``total`` set,
     that column carries the group's total weight.
+
+    The range-partitioned rows are written once and read back: rows and
+    totals must agree on the partitions, and planning the partitioning
+    twice could place its boundaries differently.
     """
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     ranged = (df.repartitionByRange(*[F.col(k) for k in keys], *order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_w", w))
+    ranged = write_and_read(df.sparkSession, ranged, new_output_dir(df.sparkSession, "ranged"))
     local = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_local", F.sum("_w").over(local) - F.col("_w"))
@@ -52,9 +60,10 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
                     position: str = "position") -> DataFrame:
     """The first ``k`` rows of each group in ``order`` (unique within the
     group), with their 1-based position."""
-    placed = offsets_within_groups(df, keys, order, name="_before")
-    return (placed.where(F.col("_before") < k)
-            .withColumn(position, (F.col("_before") + 1).cast("int")).drop("_before"))
+    # Each task keeps its own first k rows of a group before the shuffle, so a
+    # large group sends a few rows per task.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(position, place).where(F.col(position) <= k)
 
 
 def dense_value_ranks(df: DataFrame, keys: list[str], value: str, rank: str = "rank",

@@ -137,7 +137,8 @@ def ticker_market_beta(returns: DataFrame) -> DataFrame:
     The market return of a day is the mean daily return of all stocks
     quoted that day (one row per calendar day, so the join side is bounded
     by the calendar).  correlation is Pearson's r against it; beta is the
-    sample covariance over the market's sample variance.  Linear in the
+    sample covariance over the market's sample variance.  Both are NULL
+    where a side does not vary, as for a halted stock.  Linear in the
     data: no pair of stocks is ever formed.
     """
     rows = returns.where(F.col("daily_return").isNotNull())
@@ -146,8 +147,8 @@ def ticker_market_beta(returns: DataFrame) -> DataFrame:
     r, m = F.col("daily_return"), F.col("market_return")
     return joined.groupBy("ticker", "year").agg(
         F.count(F.lit(1)).alias("days"),
-        F.corr(r, m).alias("correlation"),
-        (F.covar_samp(r, m) / F.var_samp(m)).alias("beta"))
+        F.try_divide(F.covar_samp(r, m), F.stddev_samp(r) * F.stddev_samp(m)).alias("correlation"),
+        F.try_divide(F.covar_samp(r, m), F.var_samp(m)).alias("beta"))
 
 
 # DuckDB statements stating what the time-series views return.

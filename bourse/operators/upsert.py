@@ -9,6 +9,8 @@ batch again, or a batch of copies, leaves every row as it was.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,15 +53,29 @@ def merge_batch(spark: SparkSession, table_dir: str, listings: DataFrame, batch:
                 staging_dir: str) -> None:
     """Merge a batch of feed messages into the table at ``table_dir``.
 
-    The merged months are first written to ``staging_dir`` (a folder new to
-    this run), then swapped into the table with dynamic partition
-    overwrite, which replaces whole month folders.  If the job dies midway,
-    rerunning it gives the same months again: the merge is idempotent.
+    The merged months are first written to a new folder below ``staging_dir``,
+    then swapped into the table with dynamic partition overwrite, which
+    replaces whole month folders one after the other.  If the job dies during
+    the swap, the table may lack a month.  Rerun it with the same
+    ``staging_dir``: every finished copy there takes part in the merge again,
+    and later versions still win.
     """
-    incoming = _with_month(versioned_quotes(listings, batch))
+    incoming = versioned_quotes(listings, batch)
+    for path in finished_copies(spark, staging_dir):
+        incoming = incoming.union(spark.read.parquet(path).select(*VERSIONED_COLUMNS))
+    incoming = _with_month(incoming)
     months = incoming.select("month").distinct()
     current = spark.read.parquet(table_dir).join(months, "month", "left_semi")
     merged = _with_month(merge_versions(current, incoming))
-    merged.write.mode("errorifexists").partitionBy("month").parquet(staging_dir)
-    (spark.read.parquet(staging_dir).write.mode("overwrite")
+    copy = f"{staging_dir}/{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").partitionBy("month").parquet(copy)
+    (spark.read.parquet(copy).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_dir))
+
+
+def finished_copies(spark: SparkSession, staging_dir: str) -> list[str]:
+    """Folders below ``staging_dir`` that a writer has completed."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marker = hadoop.Path(f"{staging_dir}/*/_SUCCESS")
+    files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getParent().toString() for f in files.globStatus(marker) or []]

@@ -39,8 +39,20 @@ def ticker_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Industry-year statistics of the quotes table, as a lazy plan."""
-    return stats.industry_year_stats(ticker_years(spark, data_dir))
+    """Industry-year statistics of the quotes table.
+
+    They use the ticker-years several times, so those are written once; the
+    feed is read a single time.
+    """
+    ty = write_and_read(spark, ticker_years(spark, data_dir), new_output_dir(spark, "ticker_years"))
+    return stats.industry_year_stats(ty)
+
+
+def file_industry_years(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    """Industry-year statistics of parsed quote files, written once."""
+    ty = write_and_read(spark, reports.file_industry_members(parsed),
+                        new_output_dir(spark, "ticker_years"))
+    return write_and_read(spark, stats.industry_year_stats(ty), new_output_dir(spark, "industry_years"))
 
 
 # ---------------------------------------------------------------- preparation
@@ -138,7 +150,7 @@ def ticker_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked sector report from the quote files; also written as text."""
     parsed, _ = ingested_quote_files(spark, data_dir)
-    report = write_and_read(spark, reports.sector_report(parsed),
+    report = write_and_read(spark, reports.feed_sector_report(file_industry_years(spark, parsed)),
                             new_output_dir(spark, "sector_report"))
     render.write_lines(render.sector_report_lines(report), new_output_dir(spark, "sector_report_text"))
     return report
@@ -147,7 +159,7 @@ def sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked sector report as numbered text lines; also written as a text file."""
     parsed, _ = ingested_quote_files(spark, data_dir)
-    lines = write_and_read(spark, render.sector_report_lines(reports.sector_report(parsed)),
+    lines = write_and_read(spark, render.sector_report_lines(reports.feed_sector_report(file_industry_years(spark, parsed))),
                            new_output_dir(spark, "sector_report_lines"))
     render.write_lines(lines, new_output_dir(spark, "sector_report_text"))
     return lines
@@ -156,8 +168,9 @@ def sector_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-stock report as headerless CSV cells; also written, refusing to overwrite."""
     parsed, _ = ingested_quote_files(spark, data_dir)
-    cells = render.ticker_report_cells(reports.ticker_report(parsed))
-    render.write_headerless_csv(cells, new_output_dir(spark, "ticker_report_csv"))
+    cells = write_and_read(spark, render.ticker_report_cells(reports.ticker_report(parsed)),
+                           new_output_dir(spark, "ticker_report_cells"))
+    render.write_headerless_csv(cells.orderBy(cells.columns[0]), new_output_dir(spark, "ticker_report_csv"))
     return cells
 
 
@@ -165,8 +178,9 @@ def industry_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry report (volume totals and labelled leaders) as headerless CSV cells; also
     written."""
     parsed, _ = ingested_quote_files(spark, data_dir)
-    cells = render.industry_report_cells(reports.industry_report(parsed))
-    render.write_headerless_csv(cells, new_output_dir(spark, "industry_report_csv"))
+    cells = write_and_read(spark, render.industry_report_cells(reports.industry_report(parsed)),
+                           new_output_dir(spark, "industry_report_cells"))
+    render.write_headerless_csv(cells.orderBy(cells.columns[0]), new_output_dir(spark, "industry_report_csv"))
     return cells
 
 
@@ -180,7 +194,8 @@ def feed_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked sector report built from the feed and listings; written as a table."""
-    report = reports.feed_sector_report(industry_years(spark, data_dir))
+    report = reports.feed_sector_report(write_and_read(
+        spark, industry_years(spark, data_dir), new_output_dir(spark, "industry_years")))
     return write_and_read(spark, report, new_output_dir(spark, "feed_sector_report"))
 
 
@@ -224,7 +239,7 @@ def late_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-years whose change differs between first-published and current bars."""
-    return quality.restatement_impact(_listings(spark, data_dir), _prices(spark, data_dir))
+    return quality.restatement_impact(_prices(spark, data_dir))
 
 
 def prices_without_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,7 +460,7 @@ def impute_missing_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of stocks by their monthly return profile."""
-    return models.ticker_return_clusters(quotes(spark, data_dir))
+    return models.ticker_return_clusters(prepare_quotes(spark, data_dir))
 
 
 def next_year_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schemas
+from bourse.functions.columns import to_number
 from bourse.functions.text import plain_decimal
 from bourse.sources.quote_lines import DATE_TEXT
 
@@ -44,7 +45,7 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     dates (NULL when empty or impossible)."""
     raw = _read_text_columns(spark, path)
     numbers = [f.name for f in schemas.PRICES_CSV.fields if f.name not in ("ticker", "date")]
-    return raw.select("ticker", *[F.col(c).try_cast("double").alias(c) for c in numbers],
+    return raw.select("ticker", *[to_number(c).alias(c) for c in numbers],
                       to_date("date").alias("date"))
 
 
@@ -56,9 +57,6 @@ def csv_writer(df: DataFrame):
             .option("ignoreTrailingWhiteSpace", False))
 
 
-QUOTE_FILE_HEADER = ",ticker,name,sector,industry,close,low,high,volume,date"
-
-
 def quote_file_cells(quotes: DataFrame) -> DataFrame:
     """The quotes as the text cells of a merged quote file: a leading
     unnamed row index, labels as written, numbers as plain decimals, dates

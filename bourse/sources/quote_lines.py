@@ -15,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bourse.functions.columns import NUMBER, to_number
 from bourse.schemas import QUOTE_LINES
 
 # One CSV field: quoted (inner quotes doubled), unquoted, or empty.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
-WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
+# The possessive repeats keep the matcher's stack flat for any field length.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*|)'
+WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*+$"
 EACH_FIELD = rf"(?:^|,)({FIELD})"
 INTEGER = r"^-?[0-9]+$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -64,7 +66,7 @@ def classify_quote_lines(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", "line_no", outcome.alias("outcome"),
         row_id.alias("row_id"), f[1].alias("ticker"), f[2].alias("name"),
         f[3].alias("sector"), f[4].alias("industry"),
-        *[f[i].try_cast("double").alias(c) for i, c in zip(range(5, 9), QUOTE_FIELDS[5:9])],
+        *[to_number(f[i]).alias(c) for i, c in zip(range(5, 9), QUOTE_FIELDS[5:9])],
         date.alias("date"),
         f[6].alias("low_text"), f[7].alias("high_text"), f[8].alias("volume_text"),
     )
@@ -125,14 +127,21 @@ def lines_from_text_files(spark, path: str) -> DataFrame:
 # DuckDB statements stating what the quote-line parser returns.
 _UNQUOTE = """CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END"""
 
+_FIELD, _WELL_FORMED, _EACH_FIELD = (p.replace("*+", "*") for p in (FIELD, WELL_FORMED, EACH_FIELD))
+
+
+def _number(i: int) -> str:
+    return f"CASE WHEN regexp_matches(f[{i}], '{NUMBER}') THEN TRY_CAST(f[{i}] AS DOUBLE) END"
+
+
 CLASSIFIED_LINES_CTE = f"""ql0 AS (
     SELECT line_id, file_name, line_no,
            regexp_replace(line, '{TRIMMED}', '', 'g') AS s
     FROM quote_lines),
 ql1 AS (
-    SELECT *, list_transform(regexp_extract_all(s, '{EACH_FIELD}', 1), lambda x: {_UNQUOTE}) AS f,
-           regexp_full_match(s, '{WELL_FORMED[1:-1]}') AS well_formed,
-           (SELECT {_UNQUOTE} FROM (SELECT regexp_extract(s, '^({FIELD})', 1) AS x)) = '' AS skip
+    SELECT *, list_transform(regexp_extract_all(s, '{_EACH_FIELD}', 1), lambda x: {_UNQUOTE}) AS f,
+           regexp_full_match(s, '{_WELL_FORMED[1:-1]}') AS well_formed,
+           (SELECT {_UNQUOTE} FROM (SELECT regexp_extract(s, '^({_FIELD})', 1) AS x)) = '' AS skip
     FROM ql0),
 classified AS (
     SELECT line_id, file_name, line_no, f,
@@ -146,9 +155,9 @@ classified AS (
     FROM ql1),
 parsed AS (
     SELECT line_id, file_name, line_no, CAST(f[1] AS BIGINT) AS row_id, f[2] AS ticker,
-           f[3] AS name, f[4] AS sector, f[5] AS industry, TRY_CAST(f[6] AS DOUBLE) AS close,
-           TRY_CAST(f[7] AS DOUBLE) AS low, TRY_CAST(f[8] AS DOUBLE) AS high,
-           TRY_CAST(f[9] AS DOUBLE) AS volume, CAST(f[10] AS DATE) AS date,
+           f[3] AS name, f[4] AS sector, f[5] AS industry, {_number(6)} AS close,
+           {_number(7)} AS low, {_number(8)} AS high,
+           {_number(9)} AS volume, CAST(f[10] AS DATE) AS date,
            f[7] AS low_text, f[8] AS high_text, f[9] AS volume_text
     FROM classified WHERE outcome = 'accepted')"""
 

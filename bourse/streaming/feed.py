@@ -220,9 +220,9 @@ def read_daily_breadth(spark: SparkSession, breadth_dir: str) -> DataFrame:
 
 
 def start_late_quarantine(stream: DataFrame, table_dir: str, checkpoint: str,
-                          lateness: str = "3 days", available_now: bool = True) -> StreamingQuery:
+                          lateness: int = 3, available_now: bool = True) -> StreamingQuery:
     """Route each distinct message to ``route=late`` (undated, or sent more
-    than ``lateness`` after its trade date began) or ``route=on_time``.
+    than ``lateness`` days after its trade date began) or ``route=on_time``.
 
     Copies are dropped by a stateful de-duplication on ``msg_id``; routing
     reads only the message itself, so arrival order never matters.
@@ -250,7 +250,7 @@ def read_routed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_feed_arrivals(stream: DataFrame, table_dir: str, checkpoint: str,
-                        lateness: str = "3 days", available_now: bool = True) -> StreamingQuery:
+                        lateness: int = 3, available_now: bool = True) -> StreamingQuery:
     """Per hour of publication and message: copies delivered, ticker and
     lateness, kept as streaming state and upserted; the hourly monitor is
     read from it (``hourly_arrivals``)."""
