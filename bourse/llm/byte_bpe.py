@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 
 from bourse.llm.words import chunks, slices, spread
 
-CACHED_WORDS = 300_000
+#: A worker keeps the ids of so many words: the first it meets, which the
+#: frequent ones are among.
+CACHED_WORDS = 200_000
 
 # The split pattern that belongs to the rank files; white space is spelled out
 # because libraries differ on control characters.
@@ -155,19 +158,21 @@ class ByteEncoder:
             data = piece.encode()
             rank = self.vocabulary.ranks.get(data)
             tokens = [rank] if rank is not None else PrefixEncoding(self.vocabulary, data).tokens()
-            ids = self.pieces[piece] = np.array(tokens, "<u4").tobytes()
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
+            if len(self.pieces) < CACHED_WORDS:
+                self.pieces[piece] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
         codes, rows, distinct = chunks(texts)
-        if len(self.known) > CACHED_WORDS or len(self.pieces) > CACHED_WORDS:
-            self.known, self.pieces = {}, {}
         known, ids = self.known, []
         for word in distinct.to_pylist():
             found = known.get(word)
             if found is None:
-                found = known[word] = b"".join(map(self._piece, self.split.findall(word)))
+                found = b"".join(map(self._piece, self.split.findall(word)))
+                if len(known) < CACHED_WORDS:
+                    known[word] = found
             ids.append(found)
         data, ends = spread(pa.array(ids, pa.large_binary()), codes)
         return data.view("<u4"), ends[rows] // 4

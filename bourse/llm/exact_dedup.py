@@ -57,12 +57,16 @@ def suspects(docs: DataFrame) -> Column:
     return mark(F.col("text").cast("string"))
 
 
-def _groups(rows: DataFrame) -> DataFrame:
-    """Per text among the suspects: how many rows hold it and which one stays."""
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows with a text of their own; rows that may share theirs, numbered; and
+    per text of the latter how many rows hold it and which one stays."""
+    several = staged(rows.where("found.suspect is not null").withColumn(
+        "row", F.monotonically_increasing_id()), "exact")
     rank = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    return rows.where("found.suspect is not null").groupBy(F.col("found.suspect").alias("suspect")).agg(
+    groups = several.groupBy(F.col("found.suspect").alias("suspect")).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"),
         F.max_by("row", rank).alias("keep_row"))
+    return rows.where("found.suspect is null"), several, groups
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -73,24 +77,19 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     text equals an empty one, a NULL id ranks below all others, and of rows
     that also share their id exactly one stays.
     """
-    rows = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                              F.monotonically_increasing_id().alias("row"),
-                              suspects(docs).alias("found")), "exact")
-    single = rows.where("found.suspect is null").select(
+    single, several, groups = _split(docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), suspects(docs).alias("found")))
+    return single.select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), "found.text_sha256")
-    several = rows.where("found.suspect is not null").join(
-        _groups(rows), F.col("found.suspect") == F.col("suspect")).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
-        "found.text_sha256")
-    return single.union(several)
+        F.lit(True).alias("kept"), "found.text_sha256").union(
+        several.join(groups, F.col("found.suspect") == F.col("suspect")).select(
+            "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+            "found.text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that stay, with all columns of ``docs``."""
-    rows = staged(boxed(docs).select("doc", F.col("doc.doc_id").cast("long").alias("doc_id"),
-                                     F.monotonically_increasing_id().alias("row"),
-                                     suspects(docs).alias("found")), "exact")
-    stay = _groups(rows).select(F.col("keep_row").alias("row"))
-    return (rows.where("found.suspect is null").select("doc.*").union(
-        rows.where("found.suspect is not null").join(stay, "row", "left_semi").select("doc.*")))
+    single, several, groups = _split(boxed(docs).select(
+        "doc", F.col("doc.doc_id").cast("long").alias("doc_id"), suspects(docs).alias("found")))
+    stay = staged(groups.select(F.col("keep_row").alias("row")), "exact")
+    return single.select("doc.*").union(several.join(stay, "row", "left_semi").select("doc.*"))

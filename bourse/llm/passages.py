@@ -180,18 +180,24 @@ def _left_over(rows: DataFrame, window: int) -> DataFrame:
                 out += [_bits(again[a:b]) for a, b in zip(found.rows[:-1], found.rows[1:])]
             yield pa.array(out, pa.binary())
 
-    known = staged(rows.select("doc", "text", F.monotonically_increasing_id().alias("row"),
-                               estimate("text").alias("starts")), "passages")
-    counted = known.where("starts is not null").select("row", "text", "starts").mapInArrow(
+    known = rows.select("doc", "text", estimate("text").alias("starts"))
+    several = staged(known.where("starts is not null").withColumn(
+        "row", F.monotonically_increasing_id()), "passages")
+    counted = several.select("row", "text", "starts").mapInArrow(
         _window_rows(window), "a long, b long, times long, row long, place int")
     # Windows that the sketch took for repeated but that occur once.
-    lone = (counted.groupBy("a", "b").agg(F.sum("times").alias("times"), F.max("row").alias("row"),
-                                          F.max("place").alias("place"))
-            .where("times = 1").groupBy("row").agg(F.collect_list("place").alias("lone")))
+    lone = staged(counted.groupBy("a", "b").agg(F.sum("times").alias("times"), F.max("row").alias("row"),
+                                                F.max("place").alias("place"))
+                  .where("times = 1").groupBy("row").agg(F.collect_list("place").alias("lone")), "passages")
     remove = _remover(window)
-    several = known.where("starts is not null").join(lone, "row", "left")
-    single = known.where("starts is null").withColumn("lone", F.lit(None).cast("array<int>"))
-    return several.unionByName(single).select("doc", remove("text", "starts", "lone").alias("left"))
+    # A text without such windows only has its white space evened out.
+    words = F.btrim(F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " "), F.lit(" "))
+    count = F.when(words == "", 0).otherwise(F.size(F.split(words, " "))).cast("long")
+    single = known.where("starts is null").select("doc", F.struct(
+        F.coalesce(count, F.lit(0).cast("long")).alias("n_words"), F.lit(0).cast("long").alias("n_removed"),
+        F.coalesce(words, F.lit("")).alias("text")).alias("left"))
+    return several.join(lone, "row", "left").select(
+        "doc", remove("text", "starts", "lone").alias("left")).union(single)
 
 
 def remove_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:

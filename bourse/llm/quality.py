@@ -96,10 +96,11 @@ def limits(measured: DataFrame) -> DataFrame:
     return sketches.select("lang", "source", *out)
 
 
-def judge(measured: DataFrame) -> DataFrame:
+def judge(measured: DataFrame, bounds: DataFrame) -> DataFrame:
     """``measured`` (``lang``, ``source`` and ``m``) with ``base_failed`` and
-    ``kept``.  A NULL language or source is a group like any other."""
-    bounds = limits(measured).toDF("_lang", "_source", *[f"_{n}" for n in MEASURES])
+    ``kept`` by the ``limits`` in ``bounds``.  A NULL language or source is a
+    group like any other."""
+    bounds = bounds.toDF("_lang", "_source", *[f"_{n}" for n in MEASURES])
     passes = ~base_failed()
     for name, value in _measures().items():
         passes &= value <= F.coalesce(F.col(f"_{name}"), F.lit(float("inf")))
@@ -117,10 +118,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     measured = staged(measure(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         "lang", "source")).drop("text"), "quality")
-    return judge(measured).select("doc_id", "m.*", "base_failed", "kept")
+    return judge(measured, limits(measured)).select("doc_id", "m.*", "base_failed", "kept")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows that pass, with all columns of ``docs``."""
     measured = staged(measure(boxed(docs)).select("doc", "doc.lang", "doc.source", "m"), "quality")
-    return judge(measured).where("kept").select("doc.*")
+    return judge(measured, limits(measured)).where("kept").select("doc.*")

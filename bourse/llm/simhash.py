@@ -168,5 +168,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     clustered = cluster_fingerprints(rows.select("row", "doc_id", "fingerprint"))
     kept = clustered.groupBy("component").agg(
         F.min_by("row", F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("row"))
-    dropped = clustered.select("row").join(kept.select("row"), "row", "left_anti")
+    # Written first, so that a short list is known to be short and is broadcast.
+    dropped = staged(clustered.select("row").join(kept.select("row"), "row", "left_anti"), "dropped")
     return rows.join(dropped, "row", "left_anti").select("doc.*")

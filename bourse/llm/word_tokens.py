@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ from tokenizers import Tokenizer
 
 from bourse.llm.words import spread, words
 
-CACHED_WORDS = 400_000
+#: A worker keeps the ids of so many words: the first it meets, which the
+#: frequent ones are among.
+CACHED_WORDS = 200_000
 
 # The tokenizer's own split pattern, for plain ASCII text in lower case.
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
@@ -42,8 +45,10 @@ class WordEncoder:
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            ids = np.array([t.id for t in self.model.tokenize(piece)], "<u4").tobytes()
-            self.pieces[piece] = ids
+            found = [t.id for t in self.model.tokenize(piece)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+            if len(self.pieces) < CACHED_WORDS:
+                self.pieces[piece] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
@@ -57,13 +62,13 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
         codes, rows, distinct = words(texts)
-        if len(self.known) > CACHED_WORDS or len(self.pieces) > CACHED_WORDS:
-            self.known, self.pieces = {}, {}
         known, ids = self.known, []
         for word in distinct.to_pylist():
             found = known.get(word)
             if found is None:
-                found = known[word] = self._word(word)
+                found = self._word(word)
+                if len(known) < CACHED_WORDS:
+                    known[word] = found
             ids.append(found)
         data, ends = spread(pa.array(ids, pa.large_binary()), codes)
         return data.view("<u4"), ends[rows] // 4

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -29,6 +29,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
         yield texts.slice(start, stop - start)
         start, done = stop, int(ends[stop - 1])
+    pa.default_memory_pool().release_unused()
 
 
 def _coded(strings: pa.Array) -> tuple[np.ndarray, pa.Array]:
