@@ -106,14 +106,14 @@ def test_shards_read_back_by_offset(odd_docs, no_docs, word_ids):
     rows = token_shards.write_token_shards(odd_docs, path, length=256, shard_rows=64).collect()
     files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
-    tokens = 0
+    tokens, long = 0, np.array(word_ids(TEXTS[8][1]), "<u4").tobytes()
     for r in rows:
         with open(os.path.join(path, files[r.shard]), "rb") as f:
             f.seek(r.byte_offset)
             ids = np.frombuffer(f.read(512), "<u2")
         assert len(ids) == 256 and (ids[r.n_tokens:] == 1).all()
         if r.doc_ids == [6]:
-            assert ids.astype("<u4").tobytes() in np.array(word_ids(TEXTS[8][1]), "<u4").tobytes()
+            assert ids.astype("<u4").tobytes() in long + np.ones(256, "<u4").tobytes()
         tokens += r.n_tokens
     assert tokens == sum(len(word_ids(t)) + 1 for _, t in TEXTS)
     assert token_shards.write_token_shards(no_docs).count() == 0
