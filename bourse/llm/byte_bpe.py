@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from bourse.llm.words import chunks, slices, spread
 
-#: A worker keeps the ids of so many words: the first it meets, which the
-#: frequent ones are among.
+#: A worker stops keeping the ids of new words from so many on: the first it
+#: meets stay, which the frequent ones are among.
 CACHED_WORDS = 200_000
 
 # The split pattern that belongs to the rank files; white space is spelled out
@@ -48,11 +48,13 @@ class Vocabulary:
         pairs = (line.split() for line in source.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
-        # Token lengths by last two bytes: the only lengths worth trying there.
+        # Lengths of longer tokens by their last three bytes: the only lengths
+        # worth trying there, besides the short ones.
         lengths: dict[bytes, set[int]] = {}
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-            lengths.setdefault(token[-2:], set()).add(len(token))
+            if len(token) > 2:
+                lengths.setdefault(token[-3:], {1, 2}).add(len(token))
         self.lengths = {tail: sorted(own, reverse=True) for tail, own in lengths.items()}
         self.edges: dict[int, tuple[list, list] | None] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
@@ -81,15 +83,19 @@ class Vocabulary:
         return self.edges[rank]
 
     def adjacent(self, first: int, second: int) -> bool:
-        """Whether merging leaves the boundary between the two tokens alone."""
+        """Whether merging leaves the boundary between the two tokens alone;
+        -1 stands for the start of the bytes."""
         found = self.pairs.get((first, second))
         if found is None:
             if len(self.pairs) > 500_000:
                 self.pairs.clear()
-            found = self.pairs[first, second] = self._adjacent(first, second)
+            found = self.pairs[first, second] = (
+                self._edges(second) is not None if first < 0 else self._adjacent(first, second))
         return found
 
     def _adjacent(self, first: int, second: int) -> bool:
+        if self._edges(second) is None:
+            return False
         ends, starts = self._edges(first)[0], self._edges(second)[1]
         i = j = 0
         while True:
@@ -117,15 +123,19 @@ class PrefixEncoding:
         """Add bytes at the end; stored prefixes stay valid."""
         start, self.data = len(self.data), self.data + data
         v, last, whole = self.vocabulary, self.last, self.data
+        ranks, lengths, pairs = v.ranks, v.lengths, v.pairs
         for end in range(start + 1, len(whole) + 1):
-            for length in v.lengths.get(whole[max(0, end - 2):end], ()) if end > 1 else (1,):
-                if length <= end and (rank := v.ranks.get(whole[end - length:end])) is not None:
+            for length in lengths.get(whole[max(0, end - 3):end], (2, 1)):
+                if length <= end and (rank := ranks.get(whole[end - length:end])) is not None:
                     before = last[end - length]
-                    if v._edges(rank) and (before < 0 or v.adjacent(before, rank)):
+                    fits = pairs.get((before, rank))
+                    if fits is None:
+                        fits = v.adjacent(before, rank)
+                    if fits:
                         last.append(rank)
                         break
             else:
-                last.append(v.ranks[whole[end - 1:end]])
+                last.append(ranks[whole[end - 1:end]])
 
     def replace(self, start: int, stop: int, data: bytes) -> None:
         """Put ``data`` in place of ``[start:stop]``; only what follows
@@ -152,28 +162,39 @@ class ByteEncoder:
         self.known: dict[str, bytes] = {}
         self.table = pa.array(self.vocabulary.tokens, pa.large_binary())
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
+    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of new pieces of text.
+
+        In sorted order each piece is an edit of the one before it, and what
+        the two share at the start is not encoded again.
+        """
+        vocabulary, found = self.vocabulary, {}
+        encoding = PrefixEncoding(vocabulary)
+        for piece in sorted(pieces):
             data = piece.encode()
-            rank = self.vocabulary.ranks.get(data)
-            tokens = [rank] if rank is not None else PrefixEncoding(self.vocabulary, data).tokens()
-            ids = struct.pack(f"<{len(tokens)}I", *tokens)
-            if len(self.pieces) < CACHED_WORDS:
-                self.pieces[piece] = ids
-        return ids
+            rank = vocabulary.ranks.get(data)
+            if rank is not None:
+                found[piece] = struct.pack("<I", rank)
+                continue
+            shared = len(os.path.commonprefix((encoding.data, data)))
+            encoding.replace(shared, len(encoding.data), data[shared:])
+            tokens = encoding.tokens()
+            found[piece] = struct.pack(f"<{len(tokens)}I", *tokens)
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
         codes, rows, distinct = chunks(texts)
-        known, ids = self.known, []
-        for word in distinct.to_pylist():
-            found = known.get(word)
-            if found is None:
-                found = b"".join(map(self._piece, self.split.findall(word)))
-                if len(known) < CACHED_WORDS:
-                    known[word] = found
-            ids.append(found)
+        distinct = distinct.to_pylist()
+        parts = {word: self.split.findall(word) for word in distinct if word not in self.known}
+        pieces = {piece: self.pieces.get(piece) for own in parts.values() for piece in own}
+        pieces |= self._learn({piece for piece, ids in pieces.items() if ids is None})
+        if len(self.pieces) < CACHED_WORDS:
+            self.pieces |= pieces
+        words = {word: b"".join([pieces[piece] for piece in own]) for word, own in parts.items()}
+        if len(self.known) < CACHED_WORDS:
+            self.known |= words
+        ids = [words.get(word) or self.known[word] for word in distinct]
         data, ends = spread(pa.array(ids, pa.large_binary()), codes)
         return data.view("<u4"), ends[rows] // 4
 
