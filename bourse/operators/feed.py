@@ -10,9 +10,9 @@ with the latest ``sent_at``, ties to the greatest ``msg_id``.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BAR_VALUES = ["open", "close", "adj_close", "low", "high", "volume"]
@@ -179,6 +179,30 @@ def is_late(lateness: int = 3) -> Column:
     return F.col("date").isNull() | (delay > lateness * 86_400_000_000)
 
 
+def bar_version_history(prices: DataFrame) -> DataFrame:
+    """Every version of each daily bar with its period of validity.
+
+    Messages of a ticker-day follow each other by ``sent_at``; of several sent
+    at once the greatest ``msg_id`` counts.  One that changes no value opens no
+    version.  The bars valid at a moment are the rows with ``valid_from`` up to
+    it and ``valid_to`` after it or NULL.  All windows share one shuffle on
+    ticker and date, which spreads a busy ticker over its days.
+    """
+    day = Window.partitionBy("ticker", "date")
+    sent = day.orderBy("sent_at", "msg_id")
+    following = F.lead("sent_at").over(sent)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(sent)) for c in BAR_VALUES])
+    messages = (prices.where(F.col("date").isNotNull())
+                .withColumn("_last", following.isNull() | (following > F.col("sent_at")))
+                .where("_last"))
+    versions = (messages
+                .withColumn("_opens", F.lag("msg_id").over(sent).isNull() | ~same)
+                .where("_opens"))
+    return versions.select(
+        "ticker", "date", F.row_number().over(sent).alias("version"), *BAR_VALUES, "msg_id",
+        F.col("sent_at").alias("valid_from"), F.lead("sent_at").over(sent).alias("valid_to"))
+
+
 # DuckDB statements stating what the feed operators return, used as
 # independent checks of the Spark plans.
 
@@ -227,3 +251,16 @@ LATE_PRICE_MESSAGES_SQL = """SELECT DISTINCT msg_id, ticker, date, sent_at,
 FROM daily_prices
 WHERE date IS NOT NULL
   AND epoch_us(sent_at) > epoch_us(date::TIMESTAMP) + 3 * 86400000000"""
+
+BAR_VERSION_HISTORY_SQL = f"""WITH m AS (
+    SELECT ticker, date, sent_at, max(msg_id) AS msg_id
+    FROM daily_prices WHERE date IS NOT NULL GROUP BY ALL),
+marked AS (
+    SELECT d.*, ({', '.join(BAR_VALUES)}) AS bar,
+           lag(({', '.join(BAR_VALUES)})) OVER w AS earlier, row_number() OVER w AS place
+    FROM (SELECT DISTINCT * FROM daily_prices) d JOIN m USING (ticker, date, sent_at, msg_id)
+    WINDOW w AS (PARTITION BY d.ticker, d.date ORDER BY d.sent_at))
+SELECT ticker, date, CAST(row_number() OVER v AS INTEGER) AS version, {', '.join(BAR_VALUES)}, msg_id,
+       sent_at AS valid_from, lead(sent_at) OVER v AS valid_to
+FROM marked WHERE place = 1 OR bar IS DISTINCT FROM earlier
+WINDOW v AS (PARTITION BY ticker, date ORDER BY sent_at)"""

@@ -32,6 +32,25 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
         pct_change(prev_close, F.col("close")).alias("daily_return"))
 
 
+def sector_daily_index(quotes: DataFrame) -> DataFrame:
+    """Equal-weight index per sector and date, chained from 100.
+
+    Each date multiplies the level by one plus the mean return of the
+    sector's stocks, each return running from the stock's previous quote with
+    a close above 0.  A date without returns leaves the level as it is.  The
+    chain runs over one row per sector and date.
+    """
+    rows = quotes.where(F.col("close") > 0)
+    before = F.lag("close").over(_by_ticker())
+    days = (rows.select("sector", "date", pct_change(before, F.col("close")).alias("change"))
+            .groupBy("sector", "date")
+            .agg(F.count(F.lit(1)).alias("stocks"), F.avg("change").alias("mean_return")))
+    growth = F.coalesce(1 + F.col("mean_return") / 100, F.lit(1.0))
+    so_far = (Window.partitionBy("sector").orderBy("date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return days.withColumn("level", 100 * F.product(growth).over(so_far))
+
+
 def monthly_ticker_bars(quotes: DataFrame) -> DataFrame:
     """One bar per stock and calendar month."""
     has_close = F.col("close").isNotNull()
@@ -217,10 +236,19 @@ FROM returns r
 JOIN (SELECT date, avg(daily_return) AS market_return FROM returns
       WHERE daily_return IS NOT NULL GROUP BY date) m ON r.date = m.date
 WHERE r.daily_return IS NOT NULL GROUP BY ALL""")
+    index = statement("""changes AS (
+    SELECT sector, date, (close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1) * 100 AS change
+    FROM quotes WHERE close > 0),
+days AS (
+    SELECT sector, date, count(*) AS stocks, avg(change) AS mean_return FROM changes GROUP BY ALL)""",
+                      select="""SELECT *, 100 * product(coalesce(1 + mean_return / 100, 1))
+       OVER (PARTITION BY sector ORDER BY date) AS level
+FROM days""")
     return (returns_cte, returns, monthly, rolling, spikes, volatility, drawdown, streaks,
-            lifetime, gaps, beta)
+            lifetime, gaps, beta, index)
 
 
 (RETURNS_CTE, DAILY_RETURNS_SQL, MONTHLY_TICKER_BARS_SQL, ROLLING_AVERAGE_CLOSE_SQL,
  VOLUME_SPIKE_DAYS_SQL, TICKER_YEAR_VOLATILITY_SQL, TICKER_YEAR_DRAWDOWN_SQL,
- RISING_STREAKS_SQL, TICKER_LIFETIME_SUMMARY_SQL, TRADING_GAPS_SQL, TICKER_MARKET_BETA_SQL) = _sql()
+ RISING_STREAKS_SQL, TICKER_LIFETIME_SUMMARY_SQL, TRADING_GAPS_SQL, TICKER_MARKET_BETA_SQL,
+ SECTOR_DAILY_INDEX_SQL) = _sql()

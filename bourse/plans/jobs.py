@@ -231,6 +231,12 @@ def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.price_corrections(_prices(spark, data_dir))
 
 
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each daily bar with its period of validity, written as a table."""
+    return write_and_read(spark, feed.bar_version_history(_prices(spark, data_dir)),
+                          new_output_dir(spark, "bar_versions"))
+
+
 def late_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages published more than three days after their trade date began, with the delay in
     hours."""
@@ -394,6 +400,11 @@ def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.trading_gaps(quotes(spark, data_dir))
 
 
+def sector_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weight daily price index per sector, chained from 100."""
+    return series.sector_daily_index(quotes(spark, data_dir))
+
+
 # ---------------------------------------------------------------- rankings and summaries
 
 def top_k_gainers_per_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +427,22 @@ def yearly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.yearly_market_summary(ticker_years(spark, data_dir))
 
 
+def sector_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's rank per year by industry close totals, and its move since the year before."""
+    return rankings.sector_rank_changes(industry_years(spark, data_dir))
+
+
+def ticker_relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stock's yearly change beat its industry's, ranked within the sector."""
+    ty = write_and_read(spark, ticker_years(spark, data_dir), new_output_dir(spark, "ticker_years"))
+    return rankings.ticker_relative_strength(ty, stats.industry_year_stats(ty))
+
+
+def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly change of stocks grouped into tenths by their change in the year before."""
+    return rankings.momentum_deciles(ticker_years(spark, data_dir))
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_tickers_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
