@@ -28,8 +28,10 @@ from bourse.llm.staging import boxed, staged
 
 #: Fingerprints that a bucket holds on average.
 BUCKET_ROWS = 1 << 12
-#: Variants that a task holds at once.
-BLOCK = 1 << 22
+#: Variants that a task makes at once, before it drops those of other buckets.
+BLOCK = 1 << 19
+#: Variants near a bucket's fingerprints that one portion covers.
+PORTION = 1 << 22
 
 _ONE = np.uint64(1)
 _BITS = _ONE << np.arange(64, dtype=np.uint64)
@@ -76,7 +78,7 @@ def linked(own: np.ndarray, bucket: int, bucket_bits: int) -> tuple[np.ndarray,
     even = np.flatnonzero(np.bitwise_count(own) % 2 == 0)
     a, b = [], []
     # In a crowded bucket the variants are taken in several portions.
-    portions = np.uint64(-(-len(own) * len(_NEAR) // BLOCK))
+    portions = np.uint64(-(-len(own) * len(_NEAR) // PORTION))
 
     def variants(rows: np.ndarray, flips: np.ndarray, portion: int) -> tuple[np.ndarray, np.ndarray]:
         made = own[rows][:, None] ^ flips[None, :]
