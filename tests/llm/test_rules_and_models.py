@@ -45,6 +45,28 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert licenses.scan_licenses(files.where("false")).count() == 0
 
 
+def test_licences_of_standard_headers_and_texts(spark):
+    full = dict(x for x in licenses.templates() if len(x[1]) > 700 and "<https" not in x[1][-40:])
+    gpl = (licenses.GNU_GRANT + "\n\n" + licenses.GNU_REST).format("", "3").replace(", ", ",\n")
+    mit = full["MIT"].replace("<year> <copyright holders>", "2015 Jane Doe")
+    bsd = full["BSD-2-Clause"].replace("<year>, <copyright holders>", "2010, Jane Doe")
+    prose = "The board spoke of the licence for the hall, and of the copyright of the mural, for most of the evening."
+    cases = [
+        ("a/1.c", "// SPDX-License-Identifier: MIT\nint x;", "MIT"), ("a/2.py", "# SPDX-License-Identifier: apache-2.0", "Apache-2.0"),
+        ("a/3.c", "/* SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) */", "GPL-2.0 OR MIT"),
+        ("a/4.py", "#!/bin/python\n# A tool.\n# Copyright (C) 2012 Jane Doe\n#\n# " + gpl.replace("\n", "\n# ") + "\nimport os", "GPL-3.0"),
+        ("a/5.c", "/*\n" + mit + "*/\nint main() {}", "MIT"),
+        ("a/6.js", "/* " + dict(licenses.HEADERS)["MPL-2.0"].replace(". ", ".\n * ") + " */\nlet x", "MPL-2.0"),
+        ("a/7.txt", prose, None), ("b/LICENSE", bsd, "BSD-2-Clause"), ("b/x.c", "int y;", "BSD-2-Clause"),
+        ("b/y.go", "// Copyright 2009 Jane Doe. All rights reserved.\n// Use is governed by a license found in the LICENSE file.",
+         "BSD-2-Clause"),
+        ("b/z.c", "// Copyright 2009 Jane Doe. All rights reserved.", "proprietary"),
+        *[(f"full/{name}/COPYING", text, name) for name, text in full.items()]]
+    files = spark.createDataFrame([(i, p, t) for i, (p, t, _) in enumerate(cases)], "doc_id long, path string, text string")
+    got = {r.path: r.license for r in licenses.scan_licenses(files).collect()}
+    assert got == {p: want for p, _, want in cases}
+
+
 def test_toxicity_is_learned_and_located(spark, odd_docs):
     rng = random.Random(1)
     clean = [f"word{i}" for i in range(60)]
