@@ -81,6 +81,7 @@ SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*[A-Za-z0-9+]\)*"
 SPDX = rf"(?i)SPDX-License-Identifier:[ \t]*({SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_ID})*)"
 COMMENT = r"^\s*($|#|//|\*|--|;|%|dnl\b)"
 BLANK_LINE = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+ABSOLUTE = r"^([A-Za-z][A-Za-z0-9+.-]*:)?/"
 TERM = r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*"
 PROPRIETARY = "proprietary"
 RESERVED = r"(?i)all\s+rights\s+reserved"
@@ -203,9 +204,11 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     # A directory and all above it, once for all of its files.
     parts = F.split("directory", "/")
     leaves = F.col("license").isNull() | (reserved & F.col("refers") & ~F.col("license_file"))
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    # Relative paths share the root "", which is no part of their names.
+    above = F.when(F.col("directory").rlike(ABSOLUTE), above).otherwise(F.array_union(F.array(F.lit("")), above))
     upwards = rows.where(leaves & F.col("path").isNotNull()).select("directory").distinct().select(
-        "directory", F.explode(F.transform(F.sequence(F.lit(1), F.size(parts)),
-                                           lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))).alias("above"))
+        "directory", F.explode(above).alias("above"))
     nearest = upwards.join(granted, "above").groupBy("directory").agg(
         F.max_by(F.struct("above", "grant"), F.length("above")).alias("nearest"))
     inherits = leaves & F.col("nearest").isNotNull()

@@ -45,6 +45,14 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert licenses.scan_licenses(files.where("false")).count() == 0
 
 
+def test_licence_at_the_root_of_relative_paths(spark):
+    files = spark.createDataFrame([
+        (1, "LICENSE", "Released under the MIT License."), (2, "src/x.py", "x"), (3, "src/a/b.py", "x"), (4, "y.py", "x"),
+        (5, "s3://store/z.py", "x")], "doc_id long, path string, text string")
+    got = {r.doc_id: (r.license, r.found_in) for r in licenses.scan_licenses(files).collect()}
+    assert got == {1: ("MIT", "LICENSE"), 2: ("MIT", ""), 3: ("MIT", ""), 4: ("MIT", ""), 5: (None, None)}
+
+
 def test_licences_of_standard_headers_and_texts(spark):
     full = dict(x for x in licenses.templates() if len(x[1]) > 700 and "<https" not in x[1][-40:])
     gpl = (licenses.GNU_GRANT + "\n\n" + licenses.GNU_REST).format("", "3").replace(", ", ",\n")
