@@ -3,7 +3,8 @@
 Two rules are fixed: a document needs ten words, and at most a fifth of them
 may lie in repeated five-word runs.  All others compare a document with the
 documents of its own language and source: the limit of a measure is set from
-quantiles that a mergeable sketch keeps per language and source.
+quantiles that a mergeable sketch keeps per language and source, and is never
+above the limit of the language or of all documents.
 
 Everything here is built from Spark's own functions.
 """
@@ -26,6 +27,9 @@ MEASURES = {
     "repeated_line_share": 0.4,
     "mean_word_chars": 4.0,
 }
+#: Measures that are only compared within a language: scripts without spaces
+#: have very long words.
+OF_LANGUAGE = {"mean_word_chars"}
 #: The limit lies above the median by so many times the distance from the
 #: median to the upper quantile.
 UPPER, REACH = 0.75, 6.0
@@ -84,16 +88,30 @@ def _measures() -> dict[str, Column]:
 
 def limits(measured: DataFrame) -> DataFrame:
     """Per ``lang`` and ``source``: the greatest value of each measure that
-    passes.  Sketches are built per partition and merged, so a source that
-    holds most rows costs no more than the others."""
+    passes, the lowest of the limits of the group, of its language and of all
+    documents (but for measures ``OF_LANGUAGE``).  So neither a source full of junk nor a group of few documents
+    sets its own limit.  Sketches are built per partition and merged, so a
+    source that holds most rows costs no more than the others."""
     values = _measures()
-    sketches = measured.where(~base_failed()).groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(values[name]).alias(name) for name in MEASURES])
-    out = []
-    for name, least in MEASURES.items():
-        middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, UPPER))
-        out.append((middle + F.greatest(REACH * (upper - middle), F.lit(least))).alias(name))
-    return sketches.select("lang", "source", *out)
+    # One row per language and source; the wider sketches are merged from them.
+    sketches = staged(measured.where(~base_failed()).groupBy("lang", "source").agg(
+        *[F.kll_sketch_agg_double(values[name]).alias(name) for name in MEASURES]), "quality_sketches")
+
+    def bounds(of: DataFrame, prefix: str) -> list[Column]:
+        out = []
+        for name, least in MEASURES.items():
+            middle, upper = (F.kll_sketch_get_quantile_double(of[name], F.lit(q)) for q in (0.5, UPPER))
+            out.append((middle + F.greatest(REACH * (upper - middle), F.lit(least))).alias(prefix + name))
+        return out
+
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
+    by_lang, overall = sketches.groupBy("lang").agg(*merged), sketches.agg(*merged)
+    own = sketches.select("lang", "source", *bounds(sketches, "own_"))
+    by_lang = by_lang.select(F.col("lang").alias("_lang"), *bounds(by_lang, "lang_"))
+    return (own.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
+            .crossJoin(F.broadcast(overall.select(*bounds(overall, "all_"))))
+            .select("lang", "source", *[
+                F.least(f"own_{n}", f"lang_{n}", *[f"all_{n}"] * (n not in OF_LANGUAGE)).alias(n) for n in MEASURES]))
 
 
 def judge(measured: DataFrame, bounds: DataFrame) -> DataFrame:

@@ -33,6 +33,18 @@ def test_quality_counts_and_outliers(spark, odd_docs, no_docs):
     assert [r.doc_id for r in quality.quality_verdicts(docs).where("not kept").collect()] == [7]
 
 
+def test_junk_does_not_set_its_own_limit(spark):
+    # The junk is made up for the test: words between symbols.
+    rows = [(i, " ".join(f"word{i}x{k}" for k in range(30)), "en", "good") for i in range(200)]
+    rows += [(i, " ".join(f"word{i}x{k}" for k in range(30)), "en", "mixed") for i in range(200, 220)]
+    rows += [(i, " ### ".join(f"w{i}x{k}" for k in range(30)), "en", "mixed") for i in range(220, 230)]
+    rows += [(230, " ### ".join(f"w{k}" for k in range(30)), "en", "single"), (231, " $$$ ".join(f"v{k}" for k in range(30)), "de", None)]
+    rows += [(i, " ".join(chr(0x4E00 + i + k) * 40 for k in range(12)), "zh", "good") for i in range(300, 305)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = quality.quality_verdicts(docs).where("not kept and not base_failed").collect()
+    assert sorted(r.doc_id for r in got) == list(range(220, 232))
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Licensed under the Apache License, Version 2.0."), (2, "a/b/x.txt", "no notice"),
