@@ -54,9 +54,9 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _sequences(docs: DataFrame, source, length: int, end_id: int, payload: bool) -> DataFrame:
-    """The sequences of each input partition, with their ids or with an
-    account of what they hold."""
+def _sequences(docs: DataFrame, source, length: int, end_id: int) -> DataFrame:
+    """The sequences of each input partition: their ids and an account of what
+    they hold."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, place = word_encoder(source.value), TaskContext.get().partitionId(), 0
         stream, owners = np.zeros(0, "<u2"), np.zeros(0, np.int64)
@@ -72,20 +72,15 @@ def _sequences(docs: DataFrame, source, length: int, end_id: int, payload: bool)
                 owners = np.append(owners, np.full(padding, owners[-1]))
             used = len(size) * length
             columns = [pa.array(np.full(len(size), part, np.int32)),
-                       pa.array(np.arange(place, place + len(size)))]
-            if payload:
-                columns.append(pa.array([stream[i:i + length].tobytes() for i in range(0, used, length)],
-                                        pa.binary()))
-            else:
-                columns += [pa.array(size.astype(np.int32)), pa.array(
-                    [[names[k] for k in range(owners[i], owners[i + length - 1] + 1)]
-                     for i in range(0, used, length)], pa.list_(pa.int64()))]
+                       pa.array(np.arange(place, place + len(size))), pa.array(size.astype(np.int32)),
+                       pa.array([[names[k] for k in range(owners[i], owners[i + length - 1] + 1)]
+                                 for i in range(0, used, length)], pa.list_(pa.int64())),
+                       pa.array([stream[i:i + length].tobytes() for i in range(0, used, length)], pa.binary())]
             place += len(size)
             stream, owners = stream[used:].copy(), owners[used:].copy()
             first = int(owners[0]) if len(owners) else len(names)
             names, owners = names[first:], owners - first
-            return pa.record_batch(columns, names=["part", "place", "ids"] if payload else
-                                   ["part", "place", "n_tokens", "doc_ids"])
+            return pa.record_batch(columns, names=["part", "place", "n_tokens", "doc_ids", "ids"])
 
         for batch in batches:
             doc_ids, at = batch.column(0).to_pylist(), 0
@@ -100,7 +95,7 @@ def _sequences(docs: DataFrame, source, length: int, end_id: int, payload: bool)
         yield emit(True)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "part int, place long, " + ("ids binary" if payload else "n_tokens int, doc_ids array<long>"))
+        cut, "part int, place long, n_tokens int, doc_ids array<long>, ids binary")
 
 
 def write_token_shards(docs: DataFrame, path: str | None = None, key: int = 0,
@@ -112,13 +107,14 @@ def write_token_shards(docs: DataFrame, path: str | None = None, key: int = 0,
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A NULL or
     empty text is ``end_id`` alone; an empty table writes no shard.  ``docs`` is
-    read twice, first to number the sequences and then to write them, so it
-    must be a stored table.  The last sequence of an input partition is padded
+    read once and the sequences are stored before they are numbered: a second
+    reading could split the input otherwise.  The last sequence of an input partition is padded
     with ``end_id``; ``n_tokens`` leaves the padding out.
     """
     spark = docs.sparkSession
     source = spark.sparkContext.broadcast(tokenizer_source(tokenizer_file))
-    index = staged(_sequences(docs, source, length, end_id, False), "sequences")
+    stored = staged(_sequences(docs, source, length, end_id), "sequences")
+    index = stored.drop("ids")
     # One row per input partition.
     sizes = index.groupBy("part").agg(F.count("*").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -135,7 +131,7 @@ def write_token_shards(docs: DataFrame, path: str | None = None, key: int = 0,
                 .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
 
     if count:
-        (placed(_sequences(docs, source, length, end_id, True))
+        (placed(stored.select("part", "place", "ids"))
          .repartitionById(-(-count // shard_rows), F.col("shard")).sortWithinPartitions("slot")
          .select(F.col("ids").cast("string")).write.text(path or new_output_dir(spark, "shards")))
     return placed(index).select("slot", "shard", (F.col("slot") % shard_rows * record_bytes(length)).alias("byte_offset"),

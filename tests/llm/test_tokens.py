@@ -117,3 +117,32 @@ def test_shards_read_back_by_offset(odd_docs, no_docs, word_ids):
         tokens += r.n_tokens
     assert tokens == sum(len(word_ids(t)) + 1 for _, t in TEXTS)
     assert token_shards.write_token_shards(no_docs).count() == 0
+
+
+def test_shards_do_not_depend_on_how_a_second_reading_is_split(spark, word_ids):
+    folder = tempfile.mkdtemp(prefix="shards-")
+    texts = [f"text number {i} " * (1 + i % 7) for i in range(400)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8).write.parquet(folder + "/docs")
+    docs, plain, splits = spark.read.parquet(folder + "/docs"), token_shards.staged, "spark.sql.files.maxPartitionBytes"
+
+    def resplit(df, name):
+        """Files are split otherwise after the first table is stored."""
+        out = plain(df, name)
+        spark.conf.set(splits, "1k")
+        return out
+
+    before = spark.conf.get(splits)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(token_shards, "staged", resplit)
+            rows = token_shards.write_token_shards(docs, folder + "/out", length=64, shard_rows=1 << 13).collect()
+    finally:
+        spark.conf.set(splits, before)
+    file, = (f for f in os.listdir(folder + "/out") if f.startswith("part-"))
+    with open(os.path.join(folder, "out", file), "rb") as f:
+        data = f.read()
+    assert len(data) == len(rows) * token_shards.record_bytes(64)
+    whole = {i: np.array([*word_ids(t), 1], "<u2").tobytes() for i, t in enumerate(texts)}
+    for r in rows:
+        ids = data[r.byte_offset:r.byte_offset + 2 * r.n_tokens]
+        assert ids in b"".join(whole[i] for i in r.doc_ids)
