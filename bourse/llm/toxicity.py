@@ -27,14 +27,11 @@ _MARKS = "\"'`.,;:!?()[]{}<>*_-–—…«»“”‘’¡¿"
 
 
 class Model(NamedTuple):
-    """Log-odds of a sentence: ``bias`` plus the weights of its words and of
-    their stems (see ``stem``)."""
+    """Log-odds of a sentence: ``bias`` plus the weights of its distinct words
+    and of their distinct stems (see ``stem``)."""
     bias: float
     weights: dict[str, float]
 
-    def word(self, word: str) -> float:
-        return self.weights.get(word, 0.0) + self.weights.get(stem(word), 0.0)
-
 
 def stem(word: str) -> str:
     """The first letters, which inflected and compound words share."""
@@ -134,12 +131,20 @@ def score_documents(docs: DataFrame, fitted: Model, located: float = 0.5) -> Dat
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        names, weights = {n: i for i, n in enumerate(model.weights)}, np.array([*model.weights.values(), 0.0])
         for batch in batches:
             at = 0
             for texts in slices(batch.column(1)):
                 codes, starts, rows, raw, distinct = sentences(texts)
-                own = np.fromiter(map(model.word, raw), float, len(raw))
-                q = np.logaddexp(0, model.bias + sums(own[codes], starts))
+                sentence = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+                pairs = []
+                for form in (raw, map(stem, raw)):
+                    feature = np.fromiter((names.get(w, -1) for w in form), np.int64, len(raw))[codes]
+                    pairs.append((sentence * len(weights) + feature)[feature >= 0])
+                # As in fitting, a repeated word counts once in a sentence.
+                pairs = np.unique(np.concatenate(pairs))
+                z = np.bincount(pairs // len(weights), weights[pairs % len(weights)], len(starts) - 1)
+                q = np.logaddexp(0, model.bias + z)
                 scores = -np.expm1(-sums(q, rows))
                 bad: list[list[str]] = [[] for _ in range(len(texts))]
                 for s in np.flatnonzero(-np.expm1(-q) >= located).tolist():

@@ -106,6 +106,13 @@ def test_toxicity_is_learned_and_located(spark, odd_docs):
     assert toxicity.score_documents(table, none).agg(F.max("score")).first()[0] < 0.01
 
 
+def test_repeated_words_count_once_in_a_sentence(spark):
+    model = toxicity.Model(-4.0, {"vile": 8.0, "calm": -0.5, "warm": 0.5})
+    docs = spark.createDataFrame([(1, "calm " * 20_000 + "vile"), (2, "warm " * 20_000)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in toxicity.score_documents(docs, model).collect()}
+    assert got[1] > 0.9 and got[2] < 0.1
+
+
 def test_languages(spark, odd_docs, no_docs):
     rng = random.Random(3)
     letters = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["ção", "es", "que"]}
