@@ -6,11 +6,14 @@ operator's result, with token ids and long texts as counts and digests.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import (byte_bpe, exact_dedup, language, packing, passages, quality, simhash,
-                        token_shards, toxicity)
+from bourse.llm import (byte_bpe, exact_dedup, language, mixing, packing, passages, quality,
+                        simhash, token_shards, toxicity, vector_codes)
+from bourse.llm.staging import staged
 from bourse.sources.tables import table_path
 
 #: A document counts as toxic from this score on.
@@ -84,3 +87,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return quality.quality_verdicts(read_documents(spark, data_dir))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes from each document."""
+    return mixing.mix_sources(read_documents(spark, data_dir))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of each embedding, the error of all with its label, and a
+    digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    rows = coded.select("doc.vec_id", "doc.label", F.array_join(digits, "").alias("code"),
+                        F.aggregate("errors", F.lit(0).cast("long"), lambda a, x: a + x).alias("error"))
+    # Written first, so that Spark knows its size when it picks the join.
+    by_label = staged(rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "labels")
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
