@@ -23,10 +23,22 @@ from bourse.llm.words import slices
 from bourse.session import new_output_dir
 
 SEQUENCE_TOKENS = 2048
+#: Greatest id that a shard can hold.
+MOST = (1 << 16) - 1
 SHARD_ROWS = 1 << 13
 ROUNDS = 6
 
 
+def packed(ids: np.ndarray) -> bytes:
+    """A sequence as it is stored and shuffled; only the shards hold plain ids."""
+    return pa.Codec("zstd", compression_level=3).compress(ids.tobytes(), asbytes=True)
+
+
+def unpacked(records: pa.Array, size: int) -> pa.Array:
+    codec = pa.Codec("zstd")
+    return pa.array([codec.decompress(r, size, asbytes=True) for r in records.to_pylist()], pa.binary())
+
+
 def record_bytes(length: int = SEQUENCE_TOKENS) -> int:
     """Stride of a shard: 16-bit ids and the line end that Spark's writer adds."""
     return 2 * length + 1
@@ -75,7 +87,7 @@ def _sequences(docs: DataFrame, source, length: int, end_id: int) -> DataFrame:
                        pa.array(np.arange(place, place + len(size))), pa.array(size.astype(np.int32)),
                        pa.array([[names[k] for k in range(owners[i], owners[i + length - 1] + 1)]
                                  for i in range(0, used, length)], pa.list_(pa.int64())),
-                       pa.array([stream[i:i + length].tobytes() for i in range(0, used, length)], pa.binary())]
+                       pa.array([packed(stream[i:i + length]) for i in range(0, used, length)], pa.binary())]
             place += len(size)
             stream, owners = stream[used:].copy(), owners[used:].copy()
             first = int(owners[0]) if len(owners) else len(names)
@@ -86,6 +98,8 @@ def _sequences(docs: DataFrame, source, length: int, end_id: int) -> DataFrame:
             doc_ids, at = batch.column(0).to_pylist(), 0
             for texts in slices(batch.column(1)):
                 ids, ends = encoder.encode(texts)
+                if len(ids) and ids.max() > MOST:
+                    raise ValueError(f"token id {ids.max()} does not fit in 16 bits")
                 ids = np.insert(ids, ends[1:], end_id).astype("<u2")
                 owner = np.repeat(np.arange(len(texts)), np.diff(ends) + 1) + len(names)
                 names += doc_ids[at:at + len(texts)]
@@ -109,7 +123,8 @@ def write_token_shards(docs: DataFrame, path: str | None = None, key: int = 0,
     empty text is ``end_id`` alone; an empty table writes no shard.  ``docs`` is
     read once and the sequences are stored before they are numbered: a second
     reading could split the input otherwise.  The last sequence of an input partition is padded
-    with ``end_id``; ``n_tokens`` leaves the padding out.
+    with ``end_id``; ``n_tokens`` leaves the padding out.  An id above ``MOST`` is
+    an error.
     """
     spark = docs.sparkSession
     source = spark.sparkContext.broadcast(tokenizer_source(tokenizer_file))
@@ -126,6 +141,10 @@ def write_token_shards(docs: DataFrame, path: str | None = None, key: int = 0,
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(permute(numbers.to_numpy(), count, key))
 
+    @F.arrow_udf("binary")
+    def plain(records: pa.Array) -> pa.Array:
+        return unpacked(records, 2 * length)
+
     def placed(rows: DataFrame) -> DataFrame:
         return (rows.join(F.broadcast(bases), "part").withColumn("slot", slot(F.col("base") + F.col("place")))
                 .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
@@ -133,6 +152,6 @@ def write_token_shards(docs: DataFrame, path: str | None = None, key: int = 0,
     if count:
         (placed(stored.select("part", "place", "ids"))
          .repartitionById(-(-count // shard_rows), F.col("shard")).sortWithinPartitions("slot")
-         .select(F.col("ids").cast("string")).write.text(path or new_output_dir(spark, "shards")))
+         .select(plain("ids").cast("string")).write.text(path or new_output_dir(spark, "shards")))
     return placed(index).select("slot", "shard", (F.col("slot") % shard_rows * record_bytes(length)).alias("byte_offset"),
                                 "n_tokens", "doc_ids")

@@ -19,10 +19,22 @@ from bourse.llm.words import spread, words
 
 #: A worker keeps the ids of so many words: the first it meets, which the
 #: frequent ones are among.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
-# The tokenizer's own split pattern, for plain ASCII text in lower case.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+# Visible ASCII characters and Latin letters, which lower-casing maps one to one.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ɏ]+")
+# The tokenizer's own split pattern, for such text in lower case.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-zß-öø-ɏ0-9]+")
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in the vocabulary: itself where
+    it is visible, else one from U+0100 on, in order."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+_BYTES = byte_characters()
 
 
 def tokenizer_source(path: str | None = None) -> str:
@@ -45,19 +57,19 @@ class WordEncoder:
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            found = [t.id for t in self.model.tokenize(piece)]
+            text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTES)
+            found = [t.id for t in self.model.tokenize(text)]
             ids = struct.pack(f"<{len(found)}I", *found)
             if len(self.pieces) < CACHED_WORDS:
                 self.pieces[piece] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable():
-            pieces = _PIECES.findall(word.lower())
-        else:
-            text = self.tokenizer.normalizer.normalize_str(word)
-            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return b"".join(map(self._piece, pieces))
+        if _LATIN.fullmatch(word):
+            return b"".join(map(self._piece, _PIECES.findall(word.lower())))
+        text = self.tokenizer.normalizer.normalize_str(word)
+        return b"".join(struct.pack("<I", t.id) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+                        for t in self.model.tokenize(p))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""

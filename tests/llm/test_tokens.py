@@ -146,3 +146,17 @@ def test_shards_do_not_depend_on_how_a_second_reading_is_split(spark, word_ids):
     for r in rows:
         ids = data[r.byte_offset:r.byte_offset + 2 * r.n_tokens]
         assert ids in b"".join(whole[i] for i in r.doc_ids)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("aZéÉßẞİıǅǆŉµªº²½×÷ñ«»¡'sS19-—_ʼ́Ωσς日"), min_size=1, max_size=12))
+def test_word_ids_equal_the_public_library(word_ids, word):
+    encoder = word_tokens.word_encoder(word_tokens.tokenizer_source())
+    ids, _ = encoder.encode(pa.array([word]))
+    assert ids.tolist() == word_ids(word)
+
+
+def test_ids_that_do_not_fit_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(token_shards, "MOST", 100)
+    with pytest.raises(Exception, match="does not fit in 16 bits"):
+        token_shards.write_token_shards(spark.createDataFrame([(1, "some words")], "doc_id long, text string"))
