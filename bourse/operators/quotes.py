@@ -100,11 +100,12 @@ SELECT coalesce(l.ticker, b.ticker) AS ticker, l.exchange, l.name, l.sector, l.i
        b.close, b.low, b.high, b.volume, b.date
 FROM clean_listings l FULL OUTER JOIN current_bars b ON l.ticker = b.ticker"""
 
-REPLICATE_QUOTES_TWICE_SQL = f"""WITH {BASE_CTES}
-SELECT ticker, name, sector, industry, close, low, high, volume, date
-FROM quotes, range(2)"""
-
-QUOTE_PREFIX_FIFTH_SQL = f"""WITH {BASE_CTES}
-SELECT ticker, name, sector, industry, close, low, high, volume, date
-FROM (SELECT *, row_number() OVER (ORDER BY ticker, date) AS pos, count(*) OVER () AS n FROM quotes)
-WHERE pos <= n // 5"""
+REPLICATE_QUOTES_SQL = f"""WITH {BASE_CTES}
+SELECT CAST(k AS INTEGER) AS k, ticker, name, sector, industry, close, low, high, volume, date
+FROM quotes, (SELECT 2 AS k FROM range(2) UNION ALL SELECT 5 FROM range(5))"""
+
+QUOTE_PREFIX_SQL = f"""WITH {BASE_CTES}
+SELECT divisor, ticker, name, sector, industry, close, low, high, volume, date
+FROM (SELECT *, row_number() OVER (ORDER BY ticker, date) AS pos, count(*) OVER () AS n FROM quotes),
+     (VALUES (5), (2)) AS cuts(divisor)
+WHERE pos <= n // divisor"""

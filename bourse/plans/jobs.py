@@ -11,10 +11,11 @@ return the written copy, which also cuts the lineage for later steps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bourse.operators import (approx, feed, listings as listing_ops, models, quality,
                               quotes as quote_ops, rankings, series, stats, variants)
-from bourse.plans import publish, render, reports
+from bourse.plans import file_reports, publish, render, reports
 from bourse.session import new_output_dir
 from bourse.sources import csv_files, quote_lines as quote_files, tables
 from bourse.sources.sinks import write_and_read
@@ -170,7 +171,7 @@ def ticker_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, _ = ingested_quote_files(spark, data_dir)
     cells = write_and_read(spark, render.ticker_report_cells(reports.ticker_report(parsed)),
                            new_output_dir(spark, "ticker_report_cells"))
-    render.write_headerless_csv(cells.orderBy(cells.columns[0]), new_output_dir(spark, "ticker_report_csv"))
+    render.write_headerless_csv(cells.orderBy("ticker", "name"), new_output_dir(spark, "ticker_report_csv"))
     return cells
 
 
@@ -180,10 +181,26 @@ def industry_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, _ = ingested_quote_files(spark, data_dir)
     cells = write_and_read(spark, render.industry_report_cells(reports.industry_report(parsed)),
                            new_output_dir(spark, "industry_report_cells"))
-    render.write_headerless_csv(cells.orderBy(cells.columns[0]), new_output_dir(spark, "industry_report_csv"))
+    render.write_headerless_csv(cells.orderBy("sector"), new_output_dir(spark, "industry_report_csv"))
     return cells
 
 
+# ---------------------------------------------------------------- reports from a folder of files
+
+def report_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports over the quote files in the folder ``data_dir``, and an account of every line of
+    every file."""
+    return file_reports.report_quote_files(spark, data_dir, new_output_dir(spark, "quote_file_reports"))
+
+
+def report_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the vendor's company and price CSV files in the folder ``data_dir`` to quotes, merged quote
+    file and both reports."""
+    return file_reports.report_vendor_files(
+        spark, f"{data_dir}/{file_reports.COMPANIES_FILE}", f"{data_dir}/{file_reports.PRICES_FILE}",
+        new_output_dir(spark, "vendor_reports"))
+
+
 # ---------------------------------------------------------------- reports from the feed
 
 def feed_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,22 +283,23 @@ def listing_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- resized quote tables
 
 def replicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the quotes repeated 2 and 5 times; returns the doubled copy."""
+    """Writes the quotes repeated 2 and 5 times; returns the rows of both copies
+    with their ``k``."""
     base = prepare_quotes(spark, data_dir)
     out = new_output_dir(spark, "replicated_quotes")
-    doubled = write_and_read(spark, quote_ops.replicate_quotes(base, 2), f"{out}/x2")
-    write_and_read(spark, quote_ops.replicate_quotes(base, 5), f"{out}/x5")
-    return doubled
+    copies = [write_and_read(spark, quote_ops.replicate_quotes(base, k), f"{out}/x{k}")
+              .select(F.lit(k).alias("k"), "*") for k in (2, 5)]
+    return copies[0].union(copies[1])
 
 
 def quote_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the first fifth and the first half of the quotes in (ticker,
-    date) order; returns the fifth."""
+    date) order; returns the rows of both cuts with their ``divisor``."""
     base = prepare_quotes(spark, data_dir)
     out = new_output_dir(spark, "quote_prefix")
-    fifth = write_and_read(spark, quote_ops.quote_prefix(base, 5), f"{out}/fifth")
-    write_and_read(spark, quote_ops.quote_prefix(base, 2), f"{out}/half")
-    return fifth
+    cuts = [write_and_read(spark, quote_ops.quote_prefix(base, d), f"{out}/{name}")
+            .select(F.lit(d).alias("divisor"), "*") for d, name in ((5, "fifth"), (2, "half"))]
+    return cuts[0].union(cuts[1])
 
 
 # ---------------------------------------------------------------- variants

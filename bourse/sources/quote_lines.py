@@ -12,7 +12,9 @@ inside generated code: no Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.columns import NUMBER, to_number
@@ -37,33 +39,33 @@ def unquote(field: Column) -> Column:
     return F.when(F.startswith(field, F.lit('"')), inner).otherwise(field)
 
 
-def classify_quote_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its outcome: ``skipped`` (blank or header),
+def classify_quote_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with its outcome: ``blank``, ``header`` (an empty first field),
     ``accepted``, or the reason it is rejected: ``field_count`` (not exactly
     ten fields), ``bad_row_id`` (field 1 not an integer) or ``bad_date``
     (field 10 not a real year-month-day date).
 
     Accepted lines carry the typed quote columns and the raw text of low,
-    high and volume.
+    high and volume; all lines carry the columns in ``keep``.
     """
     text = F.regexp_replace("line", TRIMMED, "")
-    df = lines.select("line_id", "file_name", "line_no", text.alias("_text"))
+    df = lines.select("line_id", "file_name", "line_no", *keep, text.alias("_text"))
     first = unquote(F.regexp_extract("_text", rf"^({FIELD})", 1))
     raw = F.regexp_extract_all("_text", F.lit(EACH_FIELD), 1)
-    df = df.select("line_id", "file_name", "line_no",
-                   (first == "").alias("_skip"),
+    df = df.select("line_id", "file_name", "line_no", *keep, (F.col("_text") == "").alias("_blank"),
+                   (first == "").alias("_header"),
                    F.when(F.col("_text").rlike(WELL_FORMED), raw).alias("_fields"))
     # get() yields NULL past the end of a short line instead of failing.
     f = [unquote(F.get("_fields", i)) for i in range(10)]
     row_id = F.when(f[0].rlike(INTEGER), f[0].try_cast("bigint"))
     date = F.when(f[9].rlike(DATE_TEXT), F.try_to_date(f[9], "yyyy-M-d"))
-    outcome = (F.when(F.col("_skip"), F.lit("skipped"))
+    outcome = (F.when(F.col("_blank"), F.lit("blank")).when(F.col("_header"), F.lit("header"))
                .when(F.col("_fields").isNull() | (F.size("_fields") != 10), F.lit("field_count"))
                .when(row_id.isNull(), F.lit("bad_row_id"))
                .when(date.isNull(), F.lit("bad_date"))
                .otherwise(F.lit("accepted")))
     return df.select(
-        "line_id", "file_name", "line_no", outcome.alias("outcome"),
+        "line_id", "file_name", "line_no", *keep, outcome.alias("outcome"),
         row_id.alias("row_id"), f[1].alias("ticker"), f[2].alias("name"),
         f[3].alias("sector"), f[4].alias("industry"),
         *[to_number(f[i]).alias(c) for i, c in zip(range(5, 9), QUOTE_FIELDS[5:9])],
@@ -74,6 +76,8 @@ def classify_quote_lines(lines: DataFrame) -> DataFrame:
 
 PARSED_COLUMNS = ["line_id", "file_name", "line_no"] + QUOTE_FIELDS
 REJECT_COLUMNS = ["line_id", "file_name", "line_no", "reason"]
+#: Reasons to reject a line.
+REASONS = ["field_count", "bad_row_id", "bad_date"]
 
 
 def parse_quote_lines(lines: DataFrame) -> DataFrame:
@@ -84,16 +88,15 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
 
 def quote_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor accepted, with the reason."""
-    return (classify_quote_lines(lines)
-            .where(~F.col("outcome").isin("accepted", "skipped"))
+    return (classify_quote_lines(lines).where(F.col("outcome").isin(REASONS))
             .select("line_id", "file_name", "line_no", F.col("outcome").alias("reason")))
 
 
 def ingest_quote_lines(lines: DataFrame, path: str) -> None:
     """Write one pass of classified lines, partitioned by outcome.
 
-    ``outcome=accepted`` holds the parsed rows and every other outcome
-    except ``skipped`` is the quarantine, beside it.  One scan and one write
+    ``outcome=accepted`` holds the parsed rows and the outcomes that are
+    ``REASONS`` are the quarantine, beside it.  One scan and one write
     serve both tables; readers select their outcomes by partition.
     """
     (classify_quote_lines(lines)
@@ -106,22 +109,44 @@ def read_ingested(spark, path: str) -> tuple[DataFrame, DataFrame]:
     schema = classify_quote_lines(spark.createDataFrame([], QUOTE_LINES)).schema
     written = spark.read.schema(schema).parquet(path)
     parsed = written.where(F.col("outcome") == "accepted")
-    rejects = written.where(~F.col("outcome").isin("accepted", "skipped")).select(
+    rejects = written.where(F.col("outcome").isin(REASONS)).select(
         "line_id", "file_name", "line_no", F.col("outcome").alias("reason"))
     return parsed, rejects
 
 
 def lines_from_text_files(spark, path: str) -> DataFrame:
-    """Raw lines of text files in the shape of the quote_lines table.
+    """Raw lines of all text files below a folder (or of one file) in the shape
+    of the quote_lines table, with ``block``, where the part of the file begins
+    that the line was read with.
 
-    Line numbers are not known to the text reader, so ``line_no`` is NULL;
-    every line gets a distinct ``line_id``.
+    ``file_name`` is the path within the folder.  The text reader does not know
+    line numbers, so ``line_no`` is NULL; ``number_lines`` finds them for lines
+    that are stored.  Every line gets a distinct ``line_id``.
     """
-    return (spark.read.text(path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
+    one_slash = F.regexp_replace("_metadata.file_path", "^([a-z0-9]+:)//+", "$1/")
+    full = F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B")))
+    inside = full.substr(F.lit(len(re.sub("^([a-z0-9]+:)//+", r"\1/", root.toString())) + 2), F.length(full))
+    return (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
             .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.input_file_name().alias("file_name"),
+                    F.when(inside == "", F.col("_metadata.file_name")).otherwise(inside).alias("file_name"),
                     F.lit(None).cast("int").alias("line_no"),
-                    F.col("value").alias("line")))
+                    F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("block")))
+
+
+def number_lines(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """``some`` of the stored ``lines`` of text files with their ``line_no``.
+
+    A line's number follows from its place in its part of the file and the
+    number of lines in earlier parts: one small row per part.
+    """
+    parts = lines.groupBy("file_name", "block").agg(F.min("line_id").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("line_id") - F.col("_first") + 1
+    return some.join(parts, ["file_name", "block"]).withColumn("line_no", number.cast("int")).select(*some.columns)
 
 
 # DuckDB statements stating what the quote-line parser returns.
@@ -145,7 +170,7 @@ ql1 AS (
     FROM ql0),
 classified AS (
     SELECT line_id, file_name, line_no, f,
-           CASE WHEN skip THEN 'skipped'
+           CASE WHEN s = '' THEN 'blank' WHEN skip THEN 'header'
                 WHEN NOT well_formed OR len(f) <> 10 THEN 'field_count'
                 WHEN NOT regexp_full_match(f[1], '{INTEGER[1:-1]}') OR TRY_CAST(f[1] AS BIGINT) IS NULL
                     THEN 'bad_row_id'
@@ -166,4 +191,4 @@ SELECT {', '.join(PARSED_COLUMNS)} FROM parsed"""
 
 QUOTE_LINE_REJECTS_SQL = f"""WITH {CLASSIFIED_LINES_CTE}
 SELECT line_id, file_name, line_no, outcome AS reason FROM classified
-WHERE outcome NOT IN ('accepted', 'skipped')"""
+WHERE outcome NOT IN ('accepted', 'blank', 'header')"""

@@ -10,7 +10,7 @@ from datetime import timezone
 import duckdb
 import pandas as pd
 
-TABLES = ["listings", "daily_prices", "quote_lines"]
+TABLES = ["listings", "daily_prices", "quote_lines", "share_line_bars", "quote_uploads"]
 
 
 def data_root() -> str:

@@ -90,7 +90,7 @@ def test_very_long_quoted_fields_and_many_commas(spark):
              "," * 50_000, "3,ABCDE," + '"' + '""' * 50_000 + '"' + ",S,I,NaN,inf,1d,1e3,2014-3-7"]
     df = spark.createDataFrame([(i, "f", i, x) for i, x in enumerate(lines)], schemas.QUOTE_LINES)
     got = {r.line_id: r for r in classify_quote_lines(df).collect()}
-    assert [got[i].outcome for i in range(4)] == ["accepted", "field_count", "skipped", "accepted"]
+    assert [got[i].outcome for i in range(4)] == ["accepted", "field_count", "header", "accepted"]
     assert got[0].name == name and got[3].name == '"' * 50_000
     assert (got[3].close, got[3].low, got[3].high, got[3].volume) == (None, None, None, 1000.0)
 
