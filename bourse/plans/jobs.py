@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import (approx, feed, listings as listing_ops, models, quality,
+from bourse.operators import (approx, comovement, feed, listings as listing_ops, models, quality,
                               quotes as quote_ops, rankings, series, stats, variants)
 from bourse.plans import file_reports, publish, render, reports
 from bourse.session import new_output_dir
@@ -423,6 +423,13 @@ def sector_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.sector_daily_index(quotes(spark, data_dir))
 
 
+# ---------------------------------------------------------------- share lines
+
+def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, groups of share lines whose daily returns move together."""
+    return comovement.comovement_groups(tables.read_share_line_bars(spark, data_dir))
+
+
 # ---------------------------------------------------------------- rankings and summaries
 
 def top_k_gainers_per_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:

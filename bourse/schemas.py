@@ -33,6 +33,14 @@ QUOTE_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+SHARE_LINE_BARS = T.StructType([
+    T.StructField("bar_id", T.LongType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.DoubleType()),
+])
+
 # The price CSV as delivered by the vendor: the feed columns without the
 # message envelope.
 PRICES_CSV = T.StructType([

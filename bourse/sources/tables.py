@@ -1,7 +1,7 @@
-"""Readers of the three input tables stored as Parquet.
+"""Readers of the input tables stored as Parquet.
 
-A data folder holds ``listings.parquet``, ``daily_prices.parquet`` and
-``quote_lines.parquet``.  Each reader declares its schema, so a changed
+A data folder holds ``listings.parquet``, ``daily_prices.parquet``,
+``quote_lines.parquet`` and ``share_line_bars.parquet``.  Each reader declares its schema, so a changed
 file fails loudly instead of being re-typed, and Catalyst prunes columns and
 pushes filters into the scan.
 """
@@ -27,3 +27,7 @@ def read_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.QUOTE_LINES).parquet(table_path(data_dir, "quote_lines"))
+
+
+def read_share_line_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.SHARE_LINE_BARS).parquet(table_path(data_dir, "share_line_bars"))
