@@ -86,6 +86,41 @@ def volume_spike_days(quotes: DataFrame, lookback: int = 20, factor: float = 5.0
                     (F.col("volume") / F.col("base_volume")).alias("ratio")))
 
 
+#: Quotes before and after an event that a study covers.
+BEFORE_EVENT, AFTER_EVENT = 10, 20
+
+
+def event_study(returns: DataFrame, events: DataFrame) -> DataFrame:
+    """How stocks move against the market around ``events`` (``ticker``, ``date``).
+
+    ``returns`` is the result of ``daily_returns``.  A return is abnormal by what
+    it exceeds the mean return of its date.  One row per ``offset``, in quotes from
+    the event: ``events`` with a return there, their ``mean_abnormal``, the
+    ``gainers`` among them, and ``cumulative``, the means added up from the first
+    offset.  Overlapping events of a stock count in full.
+    """
+    market = returns.groupBy("date").agg(F.avg("daily_return").alias("_market"))
+    own = Window.partitionBy("ticker").orderBy("date")
+    # Each quote meets the events close to it, mostly none.
+    near = F.collect_list(F.when(F.col("_event"), F.col("_place"))).over(own.rowsBetween(-AFTER_EVENT, BEFORE_EVENT))
+    rows = (returns.join(market, "date")
+            .join(events.select("ticker", "date", F.lit(True).alias("_event")), ["ticker", "date"], "left")
+            .select("ticker", "date", "_event", (F.col("daily_return") - F.col("_market")).alias("abnormal"),
+                    F.row_number().over(own).alias("_place"))
+            .withColumn("_near", near).where("abnormal IS NOT NULL")
+            .select("abnormal", "_place", F.explode("_near").alias("_of")))
+    found = rows.groupBy((F.col("_place") - F.col("_of")).alias("offset")).agg(
+        F.count("*").alias("events"), F.avg("abnormal").alias("mean_abnormal"),
+        F.count_if(F.col("abnormal") > 1e-9).alias("gainers"))
+    offsets = returns.sparkSession.range(-BEFORE_EVENT, AFTER_EVENT + 1).select(F.col("id").cast("int").alias("offset"))
+    # One row per offset.
+    so_far = Window.orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    none = F.lit(0).cast("long")
+    return offsets.join(found, "offset", "left").select(
+        "offset", F.coalesce("events", none).alias("events"), "mean_abnormal", F.coalesce("gainers", none).alias("gainers"),
+        F.sum(F.coalesce("mean_abnormal", F.lit(0.0))).over(so_far).alias("cumulative"))
+
+
 def ticker_year_volatility(returns: DataFrame) -> DataFrame:
     """Sample standard deviation of daily returns per stock and year."""
     rows = returns.where(F.col("daily_return").isNotNull())
@@ -252,3 +287,18 @@ FROM days""")
  VOLUME_SPIKE_DAYS_SQL, TICKER_YEAR_VOLATILITY_SQL, TICKER_YEAR_DRAWDOWN_SQL,
  RISING_STREAKS_SQL, TICKER_LIFETIME_SUMMARY_SQL, TRADING_GAPS_SQL, TICKER_MARKET_BETA_SQL,
  SECTOR_DAILY_INDEX_SQL) = _sql()
+
+VOLUME_SPIKE_STUDY_SQL = f"""WITH r AS (
+    SELECT ticker, date, daily_return - avg(daily_return) OVER (PARTITION BY date) AS abnormal,
+           row_number() OVER (PARTITION BY ticker ORDER BY date) AS place
+    FROM ({DAILY_RETURNS_SQL})),
+events AS (SELECT r.* FROM r JOIN ({VOLUME_SPIKE_DAYS_SQL}) s ON r.ticker = s.ticker AND r.date = s.date),
+means AS (
+    SELECT k, count(r.abnormal) AS events, avg(r.abnormal) AS mean_abnormal,
+           count(*) FILTER (WHERE r.abnormal > 1e-9) AS gainers
+    FROM range(-{BEFORE_EVENT}, {AFTER_EVENT + 1}) AS o(k) LEFT JOIN events e ON true
+         LEFT JOIN r ON r.ticker = e.ticker AND r.place = e.place + k
+    GROUP BY k)
+SELECT CAST(k AS INTEGER) AS "offset", events, mean_abnormal, gainers,
+       sum(coalesce(mean_abnormal, 0)) OVER (ORDER BY k) AS cumulative
+FROM means"""

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import (approx, comovement, feed, listings as listing_ops, models, quality,
+from bourse.operators import (approx, comovement, feed, history, listings as listing_ops, models, quality,
                               quotes as quote_ops, rankings, series, stats, variants)
 from bourse.plans import file_reports, publish, render, reports
 from bourse.session import new_output_dir
-from bourse.sources import csv_files, quote_lines as quote_files, tables
+from bourse.sources import csv_files, quote_blocks, quote_lines as quote_files, tables
 from bourse.sources.sinks import write_and_read
 
 
@@ -302,6 +302,13 @@ def quote_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts[0].union(cuts[1])
 
 
+def quotes_for_two_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the quotes in blocks that suit a filter on the stock and one on the date; lists the blocks."""
+    out = new_output_dir(spark, "quote_blocks")
+    quote_blocks.write_quote_blocks(prepare_quotes(spark, data_dir), out)
+    return quote_blocks.read_blocks(spark.read.parquet(out))
+
+
 # ---------------------------------------------------------------- variants
 
 def ticker_year_market_anchored_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,6 +395,12 @@ def volume_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.volume_spike_days(quotes(spark, data_dir))
 
 
+def volume_spike_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stocks move against the market from ten quotes before a volume spike to twenty after it."""
+    q = prepare_quotes(spark, data_dir)
+    return series.event_study(series.daily_returns(q), series.volume_spike_days(q))
+
+
 def ticker_year_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock-year, the sample standard deviation of daily returns."""
     return series.ticker_year_volatility(series.daily_returns(quotes(spark, data_dir)))
@@ -423,6 +436,11 @@ def sector_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.sector_daily_index(quotes(spark, data_dir))
 
 
+def stock_report_as_of_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly figures per stock as they were known at the start of every month, written as a table."""
+    return write_and_read(spark, history.year_history(_prices(spark, data_dir)), new_output_dir(spark, "year_history"))
+
+
 # ---------------------------------------------------------------- share lines
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,6 +448,16 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.comovement_groups(tables.read_share_line_bars(spark, data_dir))
 
 
+def suspect_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes first-published closes that are probably wrong to a quarantine table and the others to the
+    main table; returns the quarantine."""
+    out = new_output_dir(spark, "share_line_closes")
+    judged = write_and_read(spark, quality.judge_closes(tables.read_share_line_bars(spark, data_dir)), f"{out}/judged",
+                            partition_by=["suspect"])
+    write_and_read(spark, judged.where("NOT suspect").select("bar_id", "ticker", "date", "close"), f"{out}/passed")
+    return write_and_read(spark, judged.where("suspect").drop("suspect"), f"{out}/quarantine")
+
+
 # ---------------------------------------------------------------- rankings and summaries
 
 def top_k_gainers_per_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
