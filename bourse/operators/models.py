@@ -16,12 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.operators import series, stats
+from bourse.session import new_output_dir
+from bourse.sources.sinks import write_and_read
 
 
 def _empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 
 
+def _stored(features: DataFrame) -> DataFrame:
+    """Features written once: learning reads them again in every step."""
+    spark = features.sparkSession
+    return write_and_read(spark, features, new_output_dir(spark, "features"))
+
+
 def _listing_terms() -> F.Column:
     words = F.split(F.lower(F.regexp_replace("name", r"[^\p{L}\p{N}]+", " ")), " ")
     words = F.filter(words, lambda w: w != "")
@@ -83,7 +91,7 @@ def monthly_return_profiles(quotes: DataFrame) -> DataFrame:
 def ticker_return_clusters(quotes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster stocks by their standardised monthly return profile
     (k-means); returns each stock's cluster and distance to its centre."""
-    profiles = monthly_return_profiles(quotes)
+    profiles = _stored(monthly_return_profiles(quotes))
     cols = [f"m{m}" for m in range(1, 13)]
     if _empty(profiles):
         return profiles.select("ticker", F.lit(None).cast("int").alias("cluster"),
@@ -133,7 +141,7 @@ def next_year_direction_model(quotes: DataFrame, test_years: int = 1) -> DataFra
     are held out for testing, earlier ones train the model.  Every
     stock-year is scored; ``split`` tells train, test or unlabelled.
     """
-    examples = direction_examples(quotes)
+    examples = _stored(direction_examples(quotes))
     labelled = examples.where(F.col("label").isNotNull())
     last = labelled.agg(F.max("year")).first()[0]
     cut = (last - test_years) if last is not None else 0

@@ -39,14 +39,15 @@ def ticker_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.ticker_year_stats(quotes(spark, data_dir))
 
 
-def industry_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Industry-year statistics of the quotes table.
+def stored_ticker_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker-years written once, for jobs that use them several times: the
+    feed is read a single time."""
+    return write_and_read(spark, ticker_years(spark, data_dir), new_output_dir(spark, "ticker_years"))
+
 
-    They use the ticker-years several times, so those are written once; the
-    feed is read a single time.
-    """
-    ty = write_and_read(spark, ticker_years(spark, data_dir), new_output_dir(spark, "ticker_years"))
-    return stats.industry_year_stats(ty)
+def industry_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry-year statistics of the quotes table."""
+    return stats.industry_year_stats(stored_ticker_years(spark, data_dir))
 
 
 def file_industry_years(spark: SparkSession, parsed: DataFrame) -> DataFrame:
@@ -313,34 +314,34 @@ def quotes_for_two_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_year_market_anchored_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock-year, the change between the whole market's first and last trading day."""
-    return variants.ticker_year_market_anchored_change(quotes(spark, data_dir))
+    return variants.ticker_year_market_anchored_change(prepare_quotes(spark, data_dir))
 
 
 def market_boundary_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes on the market's first or last trading day of their year."""
-    return variants.market_boundary_quotes(quotes(spark, data_dir))
+    return variants.market_boundary_quotes(prepare_quotes(spark, data_dir))
 
 
 def ticker_boundary_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes on each stock's own first or last trading day of the year."""
-    return variants.ticker_boundary_quotes(quotes(spark, data_dir))
+    return variants.ticker_boundary_quotes(prepare_quotes(spark, data_dir))
 
 
 def daily_quotes_with_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote with its stock-year's percent change."""
-    return variants.daily_quotes_with_year_change(quotes(spark, data_dir))
+    return variants.daily_quotes_with_year_change(prepare_quotes(spark, data_dir))
 
 
 def top_gainer_rows_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-years with the greatest change per industry label and year, sector ignored, ties
     kept."""
-    return variants.top_gainer_rows_by_industry(ticker_years(spark, data_dir))
+    return variants.top_gainer_rows_by_industry(stored_ticker_years(spark, data_dir))
 
 
 def top_volume_rows_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes with the greatest daily volume per industry label and year, sector ignored, ties
     kept."""
-    return variants.top_volume_rows_by_industry(quotes(spark, data_dir))
+    return variants.top_volume_rows_by_industry(prepare_quotes(spark, data_dir))
 
 
 def industry_leaders_across_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +354,7 @@ def industry_leaders_across_sectors(spark: SparkSession, data_dir: str) -> DataF
 
 def industry_leaders_greatest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industry leaders with ties resolved to the greatest ticker."""
-    return variants.industry_leaders_greatest_ticker(ticker_years(spark, data_dir))
+    return variants.industry_leaders_greatest_ticker(stored_ticker_years(spark, data_dir))
 
 
 def ticker_year_high_at_max_low(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,12 +468,12 @@ def top_k_gainers_per_sector_year(spark: SparkSession, data_dir: str) -> DataFra
 
 def ticker_rank_in_industry_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's rank by yearly change within its industry-year."""
-    return rankings.ticker_rank_in_industry_year(ticker_years(spark, data_dir))
+    return rankings.ticker_rank_in_industry_year(stored_ticker_years(spark, data_dir))
 
 
 def sector_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and year: stocks, volume, mean and median change, advancers, decliners."""
-    return rankings.sector_year_summary(ticker_years(spark, data_dir))
+    return rankings.sector_year_summary(stored_ticker_years(spark, data_dir))
 
 
 def yearly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,7 +488,7 @@ def sector_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stock's yearly change beat its industry's, ranked within the sector."""
-    ty = write_and_read(spark, ticker_years(spark, data_dir), new_output_dir(spark, "ticker_years"))
+    ty = stored_ticker_years(spark, data_dir)
     return rankings.ticker_relative_strength(ty, stats.industry_year_stats(ty))
 
 
