@@ -9,8 +9,10 @@ half of the word: of three differing bits, two always lie in one half.
 
 A variant is never sent alone.  Its lowest bits name a bucket; a fingerprint
 goes once to each bucket that one of its variants falls into, and the variants
-themselves are made there.  A large group of close fingerprints therefore
-costs as much as any other fingerprints do, and never all its pairs.
+themselves are made there.  Close fingerprints share buckets, so a large group of
+them crowds a few.  The variants of crowded buckets are sent one by one: at most
+2,081 fingerprints lie within two bits of one, so such a group is dealt to all
+tasks and its cost grows with its size, not with its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from bourse.llm.staging import boxed, staged
 
 #: Fingerprints that a bucket holds on average.
 BUCKET_ROWS = 1 << 12
+#: A bucket with more fingerprints is crowded.
+CROWDED = 1 << 16
 #: Variants that a task makes at once, before it drops those of other buckets.
 BLOCK = 1 << 19
 #: Variants near a bucket's fingerprints that one portion covers.
@@ -124,6 +128,10 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     sent = distinct.select("fingerprint", F.explode(flips).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseAND(F.lit(mask)).bitwiseXOR(F.col("flip")).alias("bucket"))
 
+    sizes = sent.groupBy("bucket").count()
+    # Fewer than one bucket in sixteen can be crowded, and mostly none is.
+    crowded = staged(sizes.where(F.col("count") > CROWDED).select("bucket"), "crowded_buckets")
+
     def meet(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         own = table["fingerprint"].to_numpy().view(np.uint64)
         root = forest(len(own), *linked(own, key[0].as_py(), bits))
@@ -131,7 +139,36 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
         signed = own.view(np.int64)
         return pa.table({"a": signed[moved], "b": signed[root[moved]]})
 
-    return sent.groupBy("bucket").applyInArrow(meet, "a long, b long")
+    links = sent.join(crowded, "bucket", "left_anti").groupBy("bucket").applyInArrow(meet, "a long, b long")
+    if crowded.isEmpty():
+        return links
+    return links.union(variant_links(sent.join(crowded, "bucket", "left_semi"), bits))
+
+
+def variant_links(sent: DataFrame, bucket_bits: int) -> DataFrame:
+    """The links of fingerprints in their buckets (``bucket``, ``fingerprint``), found
+    by sending every variant to where its equals meet."""
+    mask = np.uint64((1 << bucket_bits) - 1)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, own = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            even = np.bitwise_count(own) % 2 == 0
+            for flips, chosen in ((_NEAR, np.arange(len(own))), (_PAIRS, np.flatnonzero(even))):
+                step = max(1, BLOCK // len(flips))
+                for rows in (chosen[i:i + step] for i in range(0, len(chosen), step)):
+                    made = own[rows][:, None] ^ flips[None, :]
+                    here = (made & mask) == buckets[rows][:, None]
+                    yield pa.record_batch(
+                        [pa.array(made[here].view(np.int64)), pa.array(own[rows[np.nonzero(here)[0]]].view(np.int64)),
+                         pa.array(np.full(int(here.sum()), flips is _NEAR))], names=["variant", "fingerprint", "near"])
+
+    variants = sent.select("bucket", "fingerprint").mapInArrow(emit, "variant long, fingerprint long, near boolean")
+    # Two fingerprints two steps from a variant may differ in four bits, so all
+    # are linked to one that is a single step away.
+    met = variants.groupBy("variant").agg(
+        F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("b"), F.collect_set("fingerprint").alias("all"))
+    return met.where("b IS NOT NULL").select(F.explode("all").alias("a"), "b").where("a <> b").distinct()
 
 
 def cluster_fingerprints(rows: DataFrame) -> DataFrame:

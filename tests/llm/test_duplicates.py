@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from bourse.llm import exact_dedup, exchange, passages, simhash
@@ -49,6 +50,29 @@ def test_links_equal_all_close_pairs():
         assert simhash.forest(len(own), a, b).tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("rows, crowded", [(1 << 12, 1 << 16), (64, 1 << 16), (64, 40), (1 << 12, 40)])
+def test_groups_of_chained_fingerprints(spark, monkeypatch, rows, crowded):
+    """Groups over many buckets equal a comparison of all pairs, also where
+    buckets are crowded."""
+    monkeypatch.setattr(simhash, "BUCKET_ROWS", rows)
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    rng = random.Random(4)
+    own = {0}
+    for _ in range(60):  # chains whose ends differ in many bits
+        at = rng.getrandbits(64)
+        for _ in range(rng.randint(1, 12)):
+            own.add(at)
+            at ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4)))
+    own |= {0x5555555500000000 ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for _ in range(400)}
+    own = np.array(sorted(own), np.uint64)
+    close = np.argwhere(np.triu(np.bitwise_count(own[:, None] ^ own[None, :]) <= 3, 1))
+    root = simhash.forest(len(own), *close.T)
+    frame = spark.createDataFrame([(int(x),) for x in own.view(np.int64)], "fingerprint long")
+    got = {r.fingerprint: r.component for r in simhash.cluster_fingerprints(frame).collect()}
+    groups = [got[int(x)] for x in own.view(np.int64)]
+    assert len(set(zip(groups, root.tolist()))) == len(set(groups)) == len(set(root.tolist()))
+
+
 def test_near_duplicates(spark, odd_docs, no_docs):
     got = simhash.near_duplicates(odd_docs).collect()
     assert len(got) == len(TEXTS)
