@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.columns import pct_change
+from bourse.operators.feed import version_key
 
 FIGURES = ["pct_change", "min_low", "max_high", "avg_volume", "days"]
 
@@ -40,6 +41,26 @@ def at_each_change(versions: DataFrame, item: list[str], group: list[str]) -> Da
             .withColumn("as_of", F.explode(held)).drop("_until", "_moments"))
 
 
+def sum_up_months(bars: DataFrame, *moment: str) -> DataFrame:
+    """What a year needs to know of each of its months: one row per ticker and
+    ``month`` (and ``moment``) of daily bars."""
+    dated = F.when(F.col("close").isNotNull(), F.col("date"))
+    return bars.groupBy("ticker", "month", *moment).agg(
+        F.min(dated).alias("first_date"), F.min_by("close", dated).alias("first_close"),
+        F.max(dated).alias("last_date"), F.max_by("close", dated).alias("last_close"),
+        F.min("low").alias("min_low"), F.max("high").alias("max_high"), F.max("volume").alias("peak_volume"),
+        F.sum("volume").alias("volume"), F.count("volume").alias("volumes"), F.count("*").alias("days"))
+
+
+def combine_months(months: DataFrame, *moment: str) -> DataFrame:
+    """The yearly figures per ticker and ``year`` (and ``moment``)."""
+    years = months.groupBy("ticker", "year", *moment).agg(
+        F.min_by("first_close", "first_date").alias("first_close"), F.max_by("last_close", "last_date").alias("last_close"),
+        F.min("min_low").alias("min_low"), F.max("max_high").alias("max_high"), F.max("peak_volume").alias("peak_volume"),
+        F.try_divide(F.sum("volume"), F.sum("volumes")).alias("avg_volume"), F.sum("days").alias("days"))
+    return years.withColumn("pct_change", pct_change("first_close", "last_close"))
+
+
 def year_history(prices: DataFrame) -> DataFrame:
     """Per ticker and year, the yearly figures from each month start on at which
     they were new or had changed: ``ticker``, ``year``, ``as_of`` and ``FIGURES``.
@@ -47,23 +68,14 @@ def year_history(prices: DataFrame) -> DataFrame:
     The figures at any month start are each stock-year's latest row up to it.
     Numbers within a relative 1e-9 are equal.
     """
-    from bourse.operators.feed import version_key
     version = version_key()
     values = ["close", "low", "high", "volume"]
     bars = (prices.where(F.col("date").isNotNull()).groupBy("ticker", "date", next_month().alias("as_of"))
             .agg(*[F.max_by(c, version).alias(c) for c in values])
             .withColumn("month", F.trunc("date", "month")))
-    dated = F.when(F.col("close").isNotNull(), F.col("date"))
-    months = at_each_change(bars, ["ticker", "month", "date"], ["ticker", "month"]).groupBy("ticker", "month", "as_of").agg(
-        F.min(dated).alias("first_date"), F.min_by("close", dated).alias("first_close"),
-        F.max(dated).alias("last_date"), F.max_by("close", dated).alias("last_close"),
-        F.min("low").alias("min_low"), F.max("high").alias("max_high"),
-        F.sum("volume").alias("volume"), F.count("volume").alias("volumes"), F.count("*").alias("days"))
+    months = sum_up_months(at_each_change(bars, ["ticker", "month", "date"], ["ticker", "month"]), "as_of")
     months = months.withColumn("year", F.year("month"))
-    years = at_each_change(months, ["ticker", "year", "month"], ["ticker", "year"]).groupBy("ticker", "year", "as_of").agg(
-        pct_change(F.min_by("first_close", "first_date"), F.max_by("last_close", "last_date")).alias("pct_change"),
-        F.min("min_low").alias("min_low"), F.max("max_high").alias("max_high"),
-        F.try_divide(F.sum("volume"), F.sum("volumes")).alias("avg_volume"), F.sum("days").alias("days"))
+    years = combine_months(at_each_change(months, ["ticker", "year", "month"], ["ticker", "year"]), "as_of")
     before = Window.partitionBy("ticker", "year").orderBy("as_of")
 
     def unchanged(c: str) -> Column:

@@ -2,10 +2,12 @@
 
 Messages arrive in any order and batch sizes, corrections may come more
 than a year after the trade date, and copies may be re-delivered at any
-time.  So no watermark drops anything: the current bar of each ticker-day
-is a stateful ``max_by`` on the message version (``sent_at``, then
-``msg_id``), kept in the checkpointed state store.  Copies and older
-messages never raise the version, so they change nothing.
+time.  So no watermark drops anything, and no message history is
+kept in a state store either: each micro-batch is folded by itself to the
+current bar per ticker-day, and the message version (``sent_at``, then
+``msg_id``) decides between batches.  Copies and older messages never raise
+the version, so they change nothing.  Only the routing of late messages keeps
+state, the ids that it has seen.
 
 Outputs are batch-partitioned tables: every micro-batch writes the rows it
 changed into its own ``batch_id=N`` partition with dynamic partition
@@ -23,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bourse import schemas
 from bourse.functions.columns import trade_year
-from bourse.operators import feed, listings as listing_ops, quotes as quote_ops, stats
+from bourse.operators import feed, history, listings as listing_ops, quotes as quote_ops
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BAR_COLUMNS = ["close", "low", "high", "volume", "open", "sent_at", "msg_id"]
@@ -94,17 +96,23 @@ def read_with_snapshot(spark: SparkSession, snapshot_dir: str, upto: int, table_
     return latest_rows(snapshot.unionByName(newer.select(*snapshot.columns)), keys, order)
 
 
-def current_bar_updates(stream: DataFrame) -> DataFrame:
-    """Stateful current bar per (ticker, date); emits the changed keys."""
-    key = feed.version_key()
-    return (stream.where(F.col("date").isNotNull())
-            .groupBy("ticker", "date")
-            .agg(*[F.max_by(c, key).alias(c) for c in BAR_COLUMNS]))
+def log_bars(batch: DataFrame, bars_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Add a batch's bars to a log by trade month.  Returns the log and, of it,
+    what the batch has added."""
+    bars = feed.current_bars(batch, BAR_COLUMNS).withColumn("month", F.trunc("date", "month"))
+    write_batch(bars, bars_dir, batch_id, ["month"])
+    log = read_log(bars, bars_dir)
+    return log, log.where(F.col("batch_id") == batch_id)
 
 
-def _start(updates: DataFrame, handler, checkpoint: str, name: str,
+def read_log(like: DataFrame, table_dir: str) -> DataFrame:
+    """The rows of all batches at ``table_dir``, none if it is still empty."""
+    return like.sparkSession.read.schema(like.schema.add("batch_id", "long")).parquet(table_dir)
+
+
+def _start(stream: DataFrame, handler, checkpoint: str, name: str,
            available_now: bool) -> StreamingQuery:
-    writer = (updates.writeStream.outputMode("update").queryName(name)
+    writer = (stream.writeStream.queryName(name)
               .option("checkpointLocation", checkpoint).foreachBatch(handler))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
@@ -114,12 +122,10 @@ def _start(updates: DataFrame, handler, checkpoint: str, name: str,
 def start_current_bars(stream: DataFrame, table_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Maintain the current-bars table at ``table_dir``."""
-    use_rocksdb_state(stream.sparkSession)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        write_batch(feed.current_bars(batch, BAR_COLUMNS), table_dir, batch_id)
 
-    return _start(current_bar_updates(stream), handle, checkpoint, "current_bars", available_now)
+    return _start(stream, handle, checkpoint, "current_bars", available_now)
 
 
 def read_current_bars(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -128,18 +134,17 @@ def read_current_bars(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_prepare_quotes(stream: DataFrame, listings: DataFrame, table_dir: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the quotes table: each changed current bar is joined to its
-    cleaned listing (a static table) and upserted."""
-    use_rocksdb_state(stream.sparkSession)
+    """Maintain the quotes table: each arriving bar is joined to its cleaned
+    listing (a static table) and upserted."""
     labels = listing_ops.clean_listings(listings).select("ticker", *quote_ops.LABELS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(labels, "ticker", "left").select(
+        rows = feed.current_bars(batch, BAR_COLUMNS).join(labels, "ticker", "left").select(
             "ticker", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in quote_ops.LABELS],
             *quote_ops.QUOTE_VALUES, "date", "sent_at", "msg_id")
         write_batch(rows, table_dir, batch_id)
 
-    return _start(current_bar_updates(stream), handle, checkpoint, "quotes", available_now)
+    return _start(stream, handle, checkpoint, "quotes", available_now)
 
 
 def read_quotes(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -151,30 +156,26 @@ def start_ticker_year_stats(stream: DataFrame, bars_dir: str, stats_dir: str, ch
                             available_now: bool = True) -> StreamingQuery:
     """Maintain per stock-year statistics over current bars.
 
-    Each batch first upserts its changed bars, then recomputes only the
-    ticker-years those bars touch from the current-bars table, so a
-    correction replaces the earlier bar's contribution instead of adding
-    to it.
+    Each batch adds its bars to a log, sums up again the stock-months that they
+    touch, and combines the months of the touched stock-years.  So a correction
+    replaces the earlier bar's contribution instead of adding to it, and a batch
+    reads only the months it touches.
     """
-    use_rocksdb_state(stream.sparkSession)
-    spark = stream.sparkSession
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("year", trade_year("date")).persist()
-        write_batch(batch, bars_dir, batch_id, ["year"])
-        touched = batch.select("ticker", "year").distinct()
+        log, added = log_bars(batch, bars_dir, batch_id)
         # Joining on the partition column lets dynamic partition pruning
-        # skip the log's other years.
-        logged = spark.read.parquet(bars_dir).join(touched, ["ticker", "year"], "left_semi")
-        bars = latest_rows(logged.drop("year"), ["ticker", "date"], feed.version_key())
-        quotes = bars.select("ticker", F.lit("").alias("name"), F.lit("").alias("sector"),
-                             F.lit("").alias("industry"), *quote_ops.QUOTE_VALUES, "date")
-        ty = stats.ticker_year_stats(quotes).select(*STREAM_STATS_COLUMNS)
-        write_batch(ty, stats_dir, batch_id)
-        batch.unpersist()
+        # skip the log's other months.
+        touched = log.join(added.select("ticker", "month").distinct(), ["ticker", "month"], "left_semi")
+        months = history.sum_up_months(latest_rows(touched, ["ticker", "date"], feed.version_key()))
+        months = months.withColumn("year", trade_year("month"))
+        months_dir = f"{stats_dir}/months"
+        write_batch(months, months_dir, batch_id, ["year"])
+        log = read_log(months, months_dir)
+        years = log.where(F.col("batch_id") == batch_id).select("ticker", "year").distinct()
+        known = latest_rows(log.join(years, ["ticker", "year"], "left_semi"), ["ticker", "month"])
+        write_batch(history.combine_months(known).select(*STREAM_STATS_COLUMNS), f"{stats_dir}/years", batch_id)
 
-    return _start(current_bar_updates(stream), handle, checkpoint, "ticker_year_stats",
-                  available_now)
+    return _start(stream, handle, checkpoint, "ticker_year_stats", available_now)
 
 
 STREAM_STATS_COLUMNS = ["ticker", "year", "first_close", "last_close", "pct_change", "min_low",
@@ -182,26 +183,19 @@ STREAM_STATS_COLUMNS = ["ticker", "year", "first_close", "last_close", "pct_chan
 
 
 def read_ticker_year_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
-    return read_latest(spark, stats_dir, ["ticker", "year"]).select(*STREAM_STATS_COLUMNS)
+    return read_latest(spark, f"{stats_dir}/years", ["ticker", "year"]).select(*STREAM_STATS_COLUMNS)
 
 
 def start_daily_breadth(stream: DataFrame, bars_dir: str, breadth_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Maintain market breadth per trade date over current bars; each batch
-    recomputes only the dates its changed bars fall on."""
-    use_rocksdb_state(stream.sparkSession)
-    spark = stream.sparkSession
-
+    reads and counts again only the dates its bars fall on."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("year", trade_year("date")).persist()
-        write_batch(batch, bars_dir, batch_id, ["year"])
-        dates = batch.select("year", "date").distinct()
-        logged = spark.read.parquet(bars_dir).join(dates, ["year", "date"], "left_semi")
-        bars = latest_rows(logged.drop("year"), ["ticker", "date"], feed.version_key())
-        write_batch(daily_breadth(bars), breadth_dir, batch_id)
-        batch.unpersist()
+        log, added = log_bars(batch, bars_dir, batch_id)
+        touched = log.join(added.select("month", "date").distinct(), ["month", "date"], "left_semi")
+        write_batch(daily_breadth(latest_rows(touched, ["ticker", "date"], feed.version_key())), breadth_dir, batch_id)
 
-    return _start(current_bar_updates(stream), handle, checkpoint, "daily_breadth", available_now)
+    return _start(stream, handle, checkpoint, "daily_breadth", available_now)
 
 
 def daily_breadth(bars: DataFrame) -> DataFrame:
@@ -251,24 +245,19 @@ def read_routed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_feed_arrivals(stream: DataFrame, table_dir: str, checkpoint: str,
                         lateness: int = 3, available_now: bool = True) -> StreamingQuery:
-    """Per hour of publication and message: copies delivered, ticker and
-    lateness, kept as streaming state and upserted; the hourly monitor is
-    read from it (``hourly_arrivals``)."""
-    use_rocksdb_state(stream.sparkSession)
-    per_message = (stream.withColumn("hour_start", feed.hour_start_utc("sent_at"))
-                   .withColumn("late", feed.is_late(lateness))
-                   .groupBy("hour_start", "msg_id")
-                   .agg(F.count(F.lit(1)).alias("copies"), F.max("ticker").alias("ticker"),
-                        F.max(F.col("late").cast("int")).alias("late")))
-
+    """Write each batch's copies per hour of publication and message; the hourly
+    monitor adds them up (``hourly_arrivals``)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        write_batch(batch.groupBy(feed.hour_start_utc("sent_at").alias("hour_start"), "msg_id").agg(
+            F.count(F.lit(1)).alias("copies"), F.max("ticker").alias("ticker"),
+            F.max(feed.is_late(lateness).cast("int")).alias("late")), table_dir, batch_id)
 
-    return _start(per_message, handle, checkpoint, "feed_arrivals", available_now)
+    return _start(stream, handle, checkpoint, "feed_arrivals", available_now)
 
 
 def hourly_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
-    per_message = read_latest(spark, table_dir, ["hour_start", "msg_id"])
+    per_message = spark.read.parquet(table_dir).groupBy("hour_start", "msg_id").agg(
+        F.sum("copies").alias("copies"), F.max("ticker").alias("ticker"), F.max("late").alias("late"))
     return per_message.groupBy("hour_start").agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("messages"),

@@ -57,17 +57,59 @@ def test_current_bars_survive_a_restart(spark):
     assert got[("AAA", dt.date(2016, 1, 5))] == (55.0, 999)
 
 
-def test_late_routing_ignores_copies(spark):
+def test_routing_breadth_and_arrivals_survive_a_restart(spark):
     rows = _messages()
     root = tempfile.mkdtemp(prefix="stream-test-")
-    _land(spark, rows, os.path.join(root, "in"), 3)
-    stream_jobs.start_late_quarantine(stream_jobs.feed_stream(spark, os.path.join(root, "in"), 1),
-                                      os.path.join(root, "t"), os.path.join(root, "cp")
-                                      ).awaitTermination()
-    routed = {r.msg_id: r.route for r in stream_jobs.read_routed(spark, os.path.join(root, "t"))
-              .collect()}
-    assert len(routed) == len({r[0] for r in rows})
-    assert routed[999] == "late" and routed[1000] == "late" and routed[1] == "on_time"
+    landing, routed, bars, breadth, hours = (os.path.join(root, n) for n in ("in", "routed", "bars", "breadth", "hours"))
+
+    def run():
+        for start, tables in ((stream_jobs.start_late_quarantine, [routed]), (stream_jobs.start_daily_breadth, [bars, breadth]),
+                              (stream_jobs.start_feed_arrivals, [hours])):
+            start(stream_jobs.feed_stream(spark, landing, 1), *tables, f"{tables[-1]}-cp").awaitTermination()
+
+    _land(spark, rows[-1:], landing, 1)  # only an undated message at first
+    run()
+    _land(spark, rows[:15], landing, 2)
+    run()
+    _land(spark, rows[15:-1] + rows[:3], landing, 2)
+    run()
+    run()  # nothing new
+    got = stream_jobs.read_routed(spark, routed).collect()
+    routes = {r.msg_id: r.route for r in got}
+    assert len(got) == len(routes) == len({r[0] for r in rows})
+    assert routes[999] == "late" and routes[1000] == "late" and routes[1] == "on_time"
+    current = feed.current_bars(spark.createDataFrame(rows, schemas.DAILY_PRICES))
+    assert sorted(stream_jobs.read_daily_breadth(spark, breadth).collect()) == sorted(stream_jobs.daily_breadth(current).collect())
+    delivered = rows + rows[:3]
+    by_hour = {r.hour_start: r for r in stream_jobs.hourly_arrivals(spark, hours).collect()}
+    assert sum(r.rows for r in by_hour.values()) == len(delivered)
+    assert sum(r.messages for r in by_hour.values()) == len({r[0] for r in rows})
+    assert sum(r.redelivered for r in by_hour.values()) == len(delivered) - len({r[0] for r in rows})
+    assert sum(r.late for r in by_hour.values()) == 2
+
+
+def test_a_late_batch_reads_only_the_months_it_touches(spark, monkeypatch):
+    rows = [(i, "AAA", 1.0, float(i), None, 1.0, 9.0, 5.0, dt.date(2015 + i // 12, 1 + i % 12, 5),
+             dt.datetime(2015 + i // 12, 1 + i % 12, 6)) for i in range(24)]
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, bars, stats_dir, checkpoint = (os.path.join(root, n) for n in ("in", "bars", "stats", "cp"))
+    read, plain = [], stream_jobs.latest_rows
+
+    def latest_rows(df, keys, order=None):
+        read.append(df.count())
+        return plain(df, keys, order)
+
+    def run():
+        stream_jobs.start_ticker_year_stats(stream_jobs.feed_stream(spark, landing), bars, stats_dir, checkpoint).awaitTermination()
+
+    _land(spark, rows, landing, 1)
+    run()
+    monkeypatch.setattr(stream_jobs, "latest_rows", latest_rows)
+    _land(spark, [(99, "AAA", 1.0, 50.0, None, 1.0, 9.0, 5.0, dt.date(2015, 12, 5), dt.datetime(2018, 1, 1))], landing, 1)
+    run()
+    assert read == [2, 13]  # both versions of one bar, then the months of one year
+    got = {r.year: (r.first_close, r.last_close) for r in stream_jobs.read_ticker_year_stats(spark, stats_dir).collect()}
+    assert got == {2015: (0.0, 50.0), 2016: (12.0, 23.0)}
 
 
 def test_merge_equals_rebuild_and_is_idempotent(spark):
