@@ -72,14 +72,13 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def fit(texts: list[str | None], languages: list[str], passes: int = 2, alpha: float = 0.5,
-        l1: float = 0.02, l2: float = 0.01) -> Model:
-    """Fit on four fifths of the rows, calibrate on the others."""
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], languages: list[str], passes: int = 2,
+        alpha: float = 0.5, l1: float = 0.02, l2: float = 0.01) -> Model:
+    """Fit on four fifths of the texts' n-gram ``bags``, calibrate on the others."""
     names = sorted(set(languages))
     if not names:
         return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     y = np.array([names.index(x) for x in languages])
-    bags = _bags(pa.array(texts, pa.string()))
     documents = np.bincount(np.concatenate([b for b, _ in bags]), minlength=BUCKETS)
     idf = np.log((1 + len(bags)) / (1 + documents)) + 1
     rows = np.random.default_rng(0).permutation(len(bags))
@@ -115,18 +114,43 @@ def fit(texts: list[str | None], languages: list[str], passes: int = 2, alpha: f
                  w[-1] / temperature)
 
 
+def pick_documents(known: DataFrame, rows: int) -> DataFrame:
+    """``doc_id`` and ``lang`` of ``rows`` documents of each language, or all if
+    there are fewer: those with the smallest hashes of their ids.
+
+    A language may hold a third of all documents, so only ids below a bound that
+    somewhat more than ``rows`` are expected to pass are put in order.
+    """
+    # One row for each language.
+    counts = F.broadcast(known.groupBy("lang").count())
+    place = F.xxhash64("doc_id") / float(1 << 64) + 0.5
+    few = known.select("doc_id", "lang").join(counts, "lang").where(
+        place * F.col("count") <= rows + 10 * rows ** 0.5 + 100)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return few.withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= rows).select("doc_id", "lang").distinct()
+
+
 def fit_on_documents(docs: DataFrame, learn: Column, rows: int = SAMPLE_ROWS) -> Model:
     """Fit on documents with a language for which ``learn`` (over ``doc_id``)
-    holds; at most ``rows`` of each language, picked by a hash of their id."""
+    holds; at most ``rows`` of each language, picked by a hash of their id.
+    The texts stay with the tasks; n-gram frequencies, at most ``BUCKETS`` for a
+    document, go to the driver."""
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & learn)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= rows).select("doc_id", "lang").distinct())
+
+    @F.arrow_udf("struct<own: array<int>, share: array<double>>")
+    def count(texts: pa.Array) -> pa.Array:
+        own, share = zip(*_bags(texts)) if len(texts) else ((), ())
+        return pa.StructArray.from_arrays([pa.array([x.astype(np.int32) for x in own], pa.list_(pa.int32())),
+                                           pa.array(share, pa.list_(pa.float64()))], names=["own", "share"])
+
     # Rows of the sample: the limit times the number of languages.
-    found = (known.select("doc_id", "lang", "text").join(F.broadcast(sample), ["doc_id", "lang"])
+    found = (known.select("doc_id", "lang", "text").join(F.broadcast(pick_documents(known, rows)), ["doc_id", "lang"])
              .groupBy("doc_id", "lang").agg(F.max("text").alias("text"))
-             .select("text", "lang").toArrow())
-    return fit(found["text"].to_pylist(), found["lang"].to_pylist())
+             .select(count("text").alias("bag"), "lang").toArrow())
+    bags = [(b["own"].values.to_numpy().astype(np.int64), b["share"].values.to_numpy())
+            for chunk in found["bag"].chunks for b in chunk]
+    return fit(bags, found["lang"].to_pylist())
 
 
 def predict_languages(docs: DataFrame, model: Model) -> DataFrame:

@@ -126,3 +126,11 @@ def test_languages(spark, odd_docs, no_docs):
     assert got[3] == got[4] == got[5] == ("und", 0.0) and got[1][0] in letters
     assert language.fit_on_documents(no_docs, F.lit(True)).languages == []
     assert language.predict_languages(table, language.fit([], [])).where("lang_pred <> 'und'").count() == 0
+
+
+def test_the_sample_is_the_same_whatever_a_language_holds(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', if(id % 100 = 1, 'b', 'c')) AS lang")
+    got = {(r.lang, r.doc_id) for r in language.pick_documents(docs, 500).collect()}
+    rows = docs.withColumn("h", F.xxhash64("doc_id")).collect()
+    want = {(name, r.doc_id) for name in "abc" for r in sorted((r for r in rows if r.lang == name), key=lambda r: r.h)[:500]}
+    assert got == want
