@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from bourse.llm.staging import small_batches
+
 MESSAGE = "part int, owner int, sent binary, repeated binary"
 #: Size of the bitmaps that are sent back: 2**27 bits are 16 MB.
 FILTER_BITS = 27
@@ -82,7 +84,9 @@ def repeated_values(sent: DataFrame, parts: int, bits: int, owners: int,
 
     out = [np.zeros(1 << (filter_bits - 3), np.uint8) for _ in range(parts)]
     merged = sent.groupBy("part", "owner").applyInArrow(merge, "part int, owner int, found binary")
-    for row in merged.collect():  # 2**filter_bits bits for each part in all
+    with small_batches(sent.sparkSession):
+        rows = merged.collect()  # 2**filter_bits bits for each part in all
+    for row in rows:
         out[row.part][row.owner * width // 8:(row.owner + 1) * width // 8] = np.frombuffer(row.found, np.uint8)
     return out
 

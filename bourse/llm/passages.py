@@ -27,6 +27,8 @@ from bourse.llm.words import hashes, slices, words
 
 WINDOW = 35
 ANCHOR = 16
+#: Text that a task takes apart at a time: each word needs some 200 bytes then.
+PART_BYTES = 1 << 20
 #: Rows and width of the count-min sketch.
 DEPTH, CELL_BITS = 2, 32
 
@@ -91,7 +93,7 @@ def sketch(docs: DataFrame, window: int) -> list[np.ndarray]:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = [[np.zeros(0, np.int64)] for _ in range(DEPTH)]
         for batch in batches:
-            for texts in slices(batch.column(0)):
+            for texts in slices(batch.column(0), PART_BYTES):
                 _, anchors = Windows(texts, window).anchors()
                 for row in range(DEPTH):
                     cells[row].append(_cell(anchors, row))
@@ -113,7 +115,7 @@ def _window_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, masks, at = batch.column(0).to_numpy(), batch.column(2).to_pylist(), 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), PART_BYTES):
                 found = Windows(texts, window)
                 starts = np.concatenate([
                     np.flatnonzero(np.unpackbits(np.frombuffer(m, np.uint8))) + found.rows[i]
@@ -139,7 +141,7 @@ def _remover(window: int):
     def remove(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, masks, lone in batches:
             out, at = [], 0
-            for part in slices(texts):
+            for part in slices(texts, PART_BYTES):
                 codes, rows, distinct = words(part)
                 covered = np.zeros(len(codes) + 1, np.int64)
                 for i in range(len(part)):
@@ -171,7 +173,7 @@ def _left_over(rows: DataFrame, window: int) -> DataFrame:
     def estimate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             out: list[bytes | None] = []
-            for texts in slices(batch):
+            for texts in slices(batch, PART_BYTES):
                 found = Windows(texts, window)
                 anchors, _ = found.anchors()
                 again = found.whole.copy()

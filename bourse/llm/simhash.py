@@ -31,7 +31,7 @@ from bourse.llm.staging import boxed, staged
 #: Fingerprints that a bucket holds on average.
 BUCKET_ROWS = 1 << 12
 #: A bucket with more fingerprints is crowded.
-CROWDED = 1 << 16
+CROWDED = 1 << 18
 #: Variants that a task makes at once, before it drops those of other buckets.
 BLOCK = 1 << 19
 #: Variants near a bucket's fingerprints that one portion covers.
@@ -128,10 +128,6 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     sent = distinct.select("fingerprint", F.explode(flips).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseAND(F.lit(mask)).bitwiseXOR(F.col("flip")).alias("bucket"))
 
-    sizes = sent.groupBy("bucket").count()
-    # Fewer than one bucket in sixteen can be crowded, and mostly none is.
-    crowded = staged(sizes.where(F.col("count") > CROWDED).select("bucket"), "crowded_buckets")
-
     def meet(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         own = table["fingerprint"].to_numpy().view(np.uint64)
         root = forest(len(own), *linked(own, key[0].as_py(), bits))
@@ -139,10 +135,14 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
         signed = own.view(np.int64)
         return pa.table({"a": signed[moved], "b": signed[root[moved]]})
 
-    links = sent.join(crowded, "bucket", "left_anti").groupBy("bucket").applyInArrow(meet, "a long, b long")
-    if crowded.isEmpty():
-        return links
-    return links.union(variant_links(sent.join(crowded, "bucket", "left_semi"), bits))
+    def links(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket").applyInArrow(meet, "a long, b long")
+
+    if count <= CROWDED:
+        return links(sent)
+    crowded = staged(sent.groupBy("bucket").count().where(F.col("count") > CROWDED).select("bucket"), "crowded_buckets")
+    return links(sent.join(crowded, "bucket", "left_anti")).union(
+        variant_links(sent.join(crowded, "bucket", "left_semi"), bits))
 
 
 def variant_links(sent: DataFrame, bucket_bits: int) -> DataFrame:

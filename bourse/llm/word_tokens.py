@@ -19,7 +19,7 @@ from bourse.llm.words import spread, words
 
 #: A worker keeps the ids of so many words: the first it meets, which the
 #: frequent ones are among.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 # Visible ASCII characters and Latin letters, which lower-casing maps one to one.
 _LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ɏ]+")
