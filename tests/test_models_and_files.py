@@ -112,6 +112,12 @@ def test_parser_plan_stays_in_the_jvm(spark, data_root):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_parser_takes_each_line_apart_once(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "quote_lines.parquet"))
+    plan = quote_lines.parse_quote_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_industry_year_totals_add_up(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     ty = jobs.ticker_years(spark, folder)
