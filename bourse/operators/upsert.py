@@ -64,7 +64,9 @@ def merge_batch(spark: SparkSession, table_dir: str, listings: DataFrame, batch:
     for path in finished_copies(spark, staging_dir):
         incoming = incoming.union(spark.read.parquet(path).select(*VERSIONED_COLUMNS))
     incoming = _with_month(incoming)
-    months = incoming.select("month").distinct()
+    # One row per calendar month, so it is broadcast: the table is filtered where
+    # it is read instead of being shuffled by month.
+    months = F.broadcast(incoming.select("month").distinct())
     current = spark.read.parquet(table_dir).join(months, "month", "left_semi")
     merged = _with_month(merge_versions(current, incoming))
     copy = f"{staging_dir}/{uuid.uuid4().hex}"

@@ -129,6 +129,35 @@ def test_merge_equals_rebuild_and_is_idempotent(spark):
     assert first == rebuilt
 
 
+def _captured_joins(spark, monkeypatch, module, name, run):
+    """Runs ``run`` as for tables too large to broadcast; plans of what ``name`` was given."""
+    plans, plain = [], getattr(module, name)
+
+    def capture(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return plain(df, *args)
+
+    monkeypatch.setattr(module, name, capture)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return plans
+
+
+def test_a_merge_does_not_shuffle_the_table_by_month(spark, monkeypatch):
+    listings = spark.createDataFrame([("AAA", "NYSE", "A, INC", "TECH", "CHIPS")], schemas.LISTINGS)
+    prices = spark.createDataFrame(_messages(), schemas.DAILY_PRICES)
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    table = os.path.join(root, "table")
+    upsert.write_quotes_table(spark, listings, prices, table)
+    plans = _captured_joins(spark, monkeypatch, upsert, "merge_versions",
+                            lambda: upsert.merge_batch(spark, table, listings, prices, os.path.join(root, "s")))
+    assert len(plans) == 1 and "BroadcastHashJoin [month" in plans[0]
+
+
 def test_snapshot_then_newer_batches_equal_full_read(spark):
     rows = _messages()
     root = tempfile.mkdtemp(prefix="stream-test-")
