@@ -100,7 +100,8 @@ def log_bars(batch: DataFrame, bars_dir: str, batch_id: int) -> tuple[DataFrame,
     """Add a batch's bars to a log by trade month.  Returns the log and, of it,
     what the batch has added."""
     bars = feed.current_bars(batch, BAR_COLUMNS).withColumn("month", F.trunc("date", "month"))
-    write_batch(bars, bars_dir, batch_id, ["month"])
+    # Gathered by month first, or every task would write a file for every month.
+    write_batch(bars.hint("rebalance", F.col("month")), bars_dir, batch_id, ["month"])
     log = read_log(bars, bars_dir)
     return log, log.where(F.col("batch_id") == batch_id)
 
@@ -192,7 +193,9 @@ def start_daily_breadth(stream: DataFrame, bars_dir: str, breadth_dir: str, chec
     reads and counts again only the dates its bars fall on."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         log, added = log_bars(batch, bars_dir, batch_id)
-        touched = log.join(added.select("month", "date").distinct(), ["month", "date"], "left_semi")
+        # One row per trade date, so it is broadcast and the log is not shuffled.
+        dates = F.broadcast(added.select("month", "date").distinct())
+        touched = log.join(dates, ["month", "date"], "left_semi")
         write_batch(daily_breadth(latest_rows(touched, ["ticker", "date"], feed.version_key())), breadth_dir, batch_id)
 
     return _start(stream, handle, checkpoint, "daily_breadth", available_now)

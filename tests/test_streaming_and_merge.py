@@ -158,6 +158,29 @@ def test_a_merge_does_not_shuffle_the_table_by_month(spark, monkeypatch):
     assert len(plans) == 1 and "BroadcastHashJoin [month" in plans[0]
 
 
+def test_breadth_does_not_shuffle_the_log_by_date(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, bars, breadth, checkpoint = (os.path.join(root, n) for n in ("in", "bars", "breadth", "cp"))
+    _land(spark, _messages(), landing, 1)
+    plans = _captured_joins(spark, monkeypatch, stream_jobs, "latest_rows", lambda: stream_jobs.start_daily_breadth(
+        stream_jobs.feed_stream(spark, landing), bars, breadth, checkpoint).awaitTermination())
+    assert len(plans) == 1 and "BroadcastHashJoin [month" in plans[0]
+
+
+def test_a_batch_writes_one_file_per_month(spark):
+    rows = [(i, f"T{i % 50}", 1.0, float(i), None, 1.0, 9.0, 5.0, dt.date(2015, 1 + i % 3, 1 + i // 150), dt.datetime(2016, 1, 1))
+            for i in range(3000)]
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    small = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(small, "false")  # as with a batch too large for one task
+    try:
+        stream_jobs.log_bars(spark.createDataFrame(rows, schemas.DAILY_PRICES), root, 0)
+    finally:
+        spark.conf.set(small, "true")
+    months = [os.listdir(os.path.join(root, m, "batch_id=0")) for m in os.listdir(root) if m.startswith("month=")]
+    assert [sum(f.endswith(".parquet") for f in files) for files in months] == [1, 1, 1]
+
+
 def test_snapshot_then_newer_batches_equal_full_read(spark):
     rows = _messages()
     root = tempfile.mkdtemp(prefix="stream-test-")
