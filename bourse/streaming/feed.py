@@ -19,7 +19,7 @@ so later reads combine one snapshot with the newer batches only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,10 +61,16 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int,
 
 def latest_rows(df: DataFrame, keys: list[str], order: F.Column | None = None) -> DataFrame:
     """Latest row per key of batch-partitioned rows (by ``order``, or by
-    batch id when not given)."""
+    batch id when not given).
+
+    A batch has one row per key, so there is little to fold before the shuffle
+    and a task would only hold all the rows it reads.  ``row_number() = 1`` would
+    sort them there too; the first row is therefore the one with none before it.
+    """
     order = F.col("batch_id") if order is None else order
     columns = [c for c in df.columns if c not in keys and c != "batch_id"]
-    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in columns])
+    newer = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(order.desc()))
+    return df.withColumn("_newer", newer).where(F.col("_newer").isNull()).select(*keys, *columns)
 
 
 def read_latest(spark: SparkSession, table_dir: str, keys: list[str],

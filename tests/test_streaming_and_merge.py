@@ -167,6 +167,16 @@ def test_breadth_does_not_shuffle_the_log_by_date(spark, monkeypatch):
     assert len(plans) == 1 and "BroadcastHashJoin [month" in plans[0]
 
 
+def test_logged_bars_are_not_held_before_the_shuffle(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="stream-test-"), "table")
+    bars = feed.current_bars(spark.createDataFrame(_messages(), schemas.DAILY_PRICES), stream_jobs.BAR_COLUMNS)
+    stream_jobs.write_batch(bars, table, 0)
+    plan = stream_jobs.read_current_bars(spark, table)._jdf.queryExecution().executedPlan().toString()
+    _, exchange, before = plan.partition("Exchange hashpartitioning")
+    assert exchange and "Scan parquet" in before
+    assert "Aggregate" not in before and "Sort" not in before and "WindowGroupLimit" not in before
+
+
 def test_a_batch_writes_one_file_per_month(spark):
     rows = [(i, f"T{i % 50}", 1.0, float(i), None, 1.0, 9.0, 5.0, dt.date(2015, 1 + i % 3, 1 + i // 150), dt.datetime(2016, 1, 1))
             for i in range(3000)]
