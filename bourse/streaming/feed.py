@@ -173,13 +173,14 @@ def start_ticker_year_stats(stream: DataFrame, bars_dir: str, stats_dir: str, ch
         # Joining on the partition column lets dynamic partition pruning
         # skip the log's other months.
         touched = log.join(added.select("ticker", "month").distinct(), ["ticker", "month"], "left_semi")
-        months = history.sum_up_months(latest_rows(touched, ["ticker", "date"], feed.version_key()))
+        # With the month among the keys, one shuffle serves the join, the bars and the sums.
+        months = history.sum_up_months(latest_rows(touched, ["ticker", "month", "date"], feed.version_key()))
         months = months.withColumn("year", trade_year("month"))
         months_dir = f"{stats_dir}/months"
         write_batch(months, months_dir, batch_id, ["year"])
         log = read_log(months, months_dir)
         years = log.where(F.col("batch_id") == batch_id).select("ticker", "year").distinct()
-        known = latest_rows(log.join(years, ["ticker", "year"], "left_semi"), ["ticker", "month"])
+        known = latest_rows(log.join(years, ["ticker", "year"], "left_semi"), ["ticker", "year", "month"])
         write_batch(history.combine_months(known).select(*STREAM_STATS_COLUMNS), f"{stats_dir}/years", batch_id)
 
     return _start(stream, handle, checkpoint, "ticker_year_stats", available_now)

@@ -177,6 +177,18 @@ def test_logged_bars_are_not_held_before_the_shuffle(spark):
     assert "Aggregate" not in before and "Sort" not in before and "WindowGroupLimit" not in before
 
 
+def test_yearly_stats_shuffle_the_log_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, bars, stats_dir, checkpoint = (os.path.join(root, n) for n in ("in", "bars", "stats", "cp"))
+    _land(spark, _messages(), landing, 1)
+    plans = _captured_joins(spark, monkeypatch, stream_jobs, "write_batch", lambda: stream_jobs.start_ticker_year_stats(
+        stream_jobs.feed_stream(spark, landing), bars, stats_dir, checkpoint).awaitTermination())
+    assert len(plans) == 3  # bars, months and years; the last two are summed up from a log
+    for plan in plans[1:]:
+        after, join, _ = plan.partition("SortMergeJoin")
+        assert join and "Exchange" not in after
+
+
 def test_a_batch_writes_one_file_per_month(spark):
     rows = [(i, f"T{i % 50}", 1.0, float(i), None, 1.0, 9.0, 5.0, dt.date(2015, 1 + i % 3, 1 + i // 150), dt.datetime(2016, 1, 1))
             for i in range(3000)]
