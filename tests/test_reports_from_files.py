@@ -3,7 +3,7 @@
 import os
 
 from bourse.plans import file_reports
-from bourse.sources import quote_lines
+from bourse.sources import quote_lines, sinks
 
 HEADER = ",ticker,name,sector,industry,close,low,high,volume,date"
 
@@ -76,6 +76,17 @@ def test_reports_from_the_vendors_files(spark, tmp_path):
     assert quotes.count() == 4
 
 
+def test_the_vendor_reports_read_the_quotes_once(spark, tmp_path, monkeypatch):
+    write(tmp_path, file_reports.COMPANIES_FILE, ["ticker,exchange,name,sector,industry", "AA,NYSE,A,TECH,CHIPS"])
+    write(tmp_path, file_reports.PRICES_FILE, ["ticker,open,close,adj_close,low,high,volume,date", "AA,1.0,4.0,1.0,4.0,4.0,9.0,2014-01-02"])
+    inputs, plain = [], sinks.write_table
+    monkeypatch.setattr(sinks, "write_table", lambda df, path, partition_by=None: (
+        inputs.append(df.inputFiles()), plain(df, path, partition_by)))
+    file_reports.report_vendor_files(spark, str(tmp_path / file_reports.COMPANIES_FILE),
+                                     str(tmp_path / file_reports.PRICES_FILE), str(tmp_path / "out"))
+    assert sum(any("/out/quotes/" in file for file in files) for files in inputs) == 1
+
+
 def test_one_ticker_under_two_names_is_sorted_by_name(spark, tmp_path):
     write(tmp_path / "in", "a.csv", [HEADER, data_line(1, "AAAAA", "Zed"), data_line(2, "AAAAA", "Ann"), data_line(3, "AAAAA", "Bob")])
     lines = quote_lines.lines_from_text_files(spark, str(tmp_path / "in"))
