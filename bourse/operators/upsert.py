upsert_quotes_batch: gather rows by month before they are written

Symptom: Every write task made a file for every month, and the next merge and each reader had to open all of them.
Evidence: Over 2.0 million feed messages, the finished table had 1,474 files for 144 months, and reading it took 369 tasks. The number grows with tasks times months.
Fix: Rows are rebalanced by month before a write, as the streaming logs already are; Spark still splits large months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 998 s, shuffle 4.22 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 504 -> 436 MB; at 6 GB of input CPU 5599 -> 3753 s, shuffle 26.29 -> 36.59 GB, spill 0.00 -> 0.00 GB, read 28.68 -> 26.76 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1052 -> 839 s, shuffle 3.56 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.82 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 504 -> 369 MB.

@@ -30,6 +30,12 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.trunc("date", "month"))
 
 
+def _by_month(quotes: DataFrame) -> DataFrame:
+    """Quotes to be written by month.  They are gathered by month first, or every
+    task would write a file for every month; large months are still split."""
+    return _with_month(quotes).hint("rebalance", F.col("month"))
+
+
 def merge_versions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per ticker-day, the row with the later version."""
     both = existing.select(*VERSIONED_COLUMNS).unionByName(incoming.select(*VERSIONED_COLUMNS))
@@ -41,7 +47,7 @@ def merge_versions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 def write_quotes_table(spark: SparkSession, listings: DataFrame, prices: DataFrame,
                        table_dir: str) -> None:
     """Full rebuild of the versioned quotes table."""
-    (_with_month(versioned_quotes(listings, prices)).write.mode("overwrite")
+    (_by_month(versioned_quotes(listings, prices)).write.mode("overwrite")
      .partitionBy("month").parquet(table_dir))
 
 
@@ -68,7 +74,7 @@ def merge_batch(spark: SparkSession, table_dir: str, listings: DataFrame, batch:
     # it is read instead of being shuffled by month.
     months = F.broadcast(incoming.select("month").distinct())
     current = spark.read.parquet(table_dir).join(months, "month", "left_semi")
-    merged = _with_month(merge_versions(current, incoming))
+    merged = _by_month(merge_versions(current, incoming))
     copy = f"{staging_dir}/{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").partitionBy("month").parquet(copy)
     (spark.read.parquet(copy).write.mode("overwrite")

@@ -203,6 +203,28 @@ def test_a_batch_writes_one_file_per_month(spark):
     assert [sum(f.endswith(".parquet") for f in files) for files in months] == [1, 1, 1]
 
 
+def test_a_merge_writes_one_file_per_month(spark):
+    rows = [(i, f"T{i % 50}", 1.0, float(i), None, 1.0, 9.0, 5.0, dt.date(2015, 1 + i % 3, 1 + i // 150), dt.datetime(2016, 1, 1 + i % 2))
+            for i in range(3000)]
+    listings = spark.createDataFrame([("T1", "NYSE", "A", "TECH", "CHIPS")], schemas.LISTINGS)
+    prices = spark.createDataFrame(rows, schemas.DAILY_PRICES)
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-test-"), "table")
+
+    def files():
+        return {m: sum(f.endswith(".parquet") for f in os.listdir(os.path.join(table, m))) for m in os.listdir(table) if m.startswith("month=")}
+
+    small = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(small, "false")  # as with a table too large for one task
+    try:
+        upsert.write_quotes_table(spark, listings, prices.where("msg_id % 2 = 0"), table)
+        assert files() == {f"month=2015-0{m}-01": 1 for m in (1, 2, 3)}
+        upsert.merge_batch(spark, table, listings, prices.where("msg_id % 2 = 1"), f"{table}-staging")
+        assert files() == {f"month=2015-0{m}-01": 1 for m in (1, 2, 3)}
+    finally:
+        spark.conf.set(small, "true")
+    assert upsert.read_quotes_table(spark, table).count() == prices.select("ticker", "date").distinct().count()
+
+
 def test_snapshot_then_newer_batches_equal_full_read(spark):
     rows = _messages()
     root = tempfile.mkdtemp(prefix="stream-test-")
