upsert_quotes_batch: compare versions once per row in a merge

Symptom: A merge worked out and compared the version of a row again for each of its nine columns, and shuffled a copy of it beside each.
Evidence: Over 2.0 million feed messages, two merges shuffled 69 MB and 115 MB to find the later rows.
Fix: The row is picked as a whole by its version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 998 s, shuffle 4.22 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 504 -> 436 MB; at 6 GB of input CPU 5599 -> 3753 s, shuffle 26.29 -> 36.59 GB, spill 0.00 -> 0.00 GB, read 28.68 -> 26.76 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1052 -> 839 s, shuffle 3.56 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.82 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 504 -> 369 MB.

@@ -39,9 +39,9 @@ def _by_month(quotes: DataFrame) -> DataFrame:
 def merge_versions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per ticker-day, the row with the later version."""
     both = existing.select(*VERSIONED_COLUMNS).unionByName(incoming.select(*VERSIONED_COLUMNS))
-    key = feed.version_key()
-    return both.groupBy("ticker", "date").agg(
-        *[F.max_by(c, key).alias(c) for c in VERSIONED_COLUMNS if c not in ("ticker", "date")])
+    row = F.struct(*[c for c in VERSIONED_COLUMNS if c not in ("ticker", "date")])
+    latest = both.groupBy("ticker", "date").agg(F.max_by(row, feed.version_key()).alias("row"))
+    return latest.select("ticker", "date", "row.*")
 
 
 def write_quotes_table(spark: SparkSession, listings: DataFrame, prices: DataFrame,

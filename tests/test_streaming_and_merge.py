@@ -158,6 +158,21 @@ def test_a_merge_does_not_shuffle_the_table_by_month(spark, monkeypatch):
     assert len(plans) == 1 and "BroadcastHashJoin [month" in plans[0]
 
 
+def test_a_merge_compares_versions_once_per_row(spark):
+    day, at = dt.date(2016, 1, 4), dt.datetime(2016, 1, 4, 20)
+    old = [("AAA", day, "A", "S", "I", 1.0, 1.0, 1.0, 5.0, at, 1), (None, day, "N", "S", "I", 2.0, 2.0, 2.0, 5.0, at, 2),
+           ("BBB", day, "B", "S", "I", 3.0, 3.0, 3.0, 5.0, None, 3), ("CCC", day, "C", "S", "I", 4.0, 4.0, 4.0, 5.0, at, 9)]
+    new = [("AAA", day, None, "", "I", None, 1.5, 1.5, 6.0, at, 4), (None, day, "M", "S", "I", 2.5, 2.5, 2.5, 6.0, at, 5),
+           ("CCC", day, "D", "S", "I", 4.5, 4.5, 4.5, 6.0, at, 8), ("CCC", day, "D", "S", "I", 4.5, 4.5, 4.5, 6.0, at, 8)]
+    schema = ("ticker string, date date, name string, sector string, industry string, close double, low double, "
+              "high double, volume double, sent_at timestamp, msg_id long")
+    merged = upsert.merge_versions(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema))
+    # The later row as a whole, its missing values too; a row without a version has no values.
+    assert {tuple(r) for r in merged.select(*upsert.VERSIONED_COLUMNS).collect()} == {
+        new[0], new[1], ("BBB", day, *[None] * 9), old[3]}
+    assert merged._jdf.queryExecution().executedPlan().toString().count("partial_max_by(") == 1
+
+
 def test_breadth_does_not_shuffle_the_log_by_date(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing, bars, breadth, checkpoint = (os.path.join(root, n) for n in ("in", "bars", "breadth", "cp"))
